@@ -88,9 +88,17 @@ def check_no_rejects(spark: SparkSession, raws: dict[str, DataFrame], specs: tup
 
 
 def stage_tables(spark: SparkSession, tables_dir: str, staging: Staging,
-                 specs: tuple[EntitySpec, ...] = ENTITIES, fail_on_rejects: bool = False) -> Staging:
-    """Run the conform job for each spec, in order, into ``staging``."""
+                 specs: tuple[EntitySpec, ...] = ENTITIES, fail_on_rejects: bool = False,
+                 landed_before: str | None = None) -> Staging:
+    """Run the conform job for each spec, in order, into ``staging``.
+
+    ``landed_before`` (``'yyyy-MM-dd HH:mm:ss'``) restricts every feed to the
+    loads that ran before that time, giving the tables as they were then.
+    """
     raws = {s.table: read_table(spark, tables_dir, s.raw_table) for s in specs}
+    if landed_before is not None:
+        cutoff = F.lit(landed_before).cast("timestamp_ntz")
+        raws = {t: df.where(F.col("ingest_ts") < cutoff) for t, df in raws.items()}
     if fail_on_rejects:
         check_no_rejects(spark, raws, specs)
     for spec in specs:
