@@ -54,9 +54,9 @@ def _wide_type(dtype: str) -> str:
     return dtype
 
 
-def clean(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+def clean(raw: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """One projection: lineage, every cleaned field, and the unreadable/overflow flags."""
-    cols: list[Column] = [F.col(c) for c in ARRIVAL]
+    cols: list[Column] = [F.col(c) for c in within] + [F.col(c) for c in ARRIVAL]
     for f in spec.fields:
         text = F.col(f.name)
         cols.append(f.clean(text).cast(_wide_type(f.dtype)).alias(f.name))
@@ -134,9 +134,10 @@ def _with_references(rows: DataFrame, spec: EntitySpec, known: dict[str, DataFra
     return rows
 
 
-def _outcome(spec: EntitySpec, outcome: str | Column, body: dict[str, Column]) -> list[Column]:
+def _outcome(spec: EntitySpec, outcome: str | Column, body: dict[str, Column],
+             within: tuple[str, ...] = ()) -> list[Column]:
     """Columns of the common outcome layout, in order."""
-    out = [F.lit(spec.table).alias("table"),
+    out = [F.col(c) for c in within] + [F.lit(spec.table).alias("table"),
            (F.lit(outcome) if isinstance(outcome, str) else outcome).alias("outcome")]
     for f in spec.fields:
         out.append(body.get(f.name, F.lit(None).cast(_wide_type(f.dtype))).alias(f.name))
@@ -153,13 +154,13 @@ def _arrival() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def _keep_last(rows: DataFrame, spec: EntitySpec, repeats: Column | None) -> DataFrame:
+def _keep_last(rows: DataFrame, spec: EntitySpec, repeats: Column | None, within: tuple[str, ...] = ()) -> DataFrame:
     """Rejected rows stay single; among accepted rows of a key the last one wins."""
     payload = list(spec.columns) + list(ARRIVAL) + ["rules"]
     rejected = F.size("rules") > 0
     keyed = rows.withColumn("_group", F.when(rejected, _arrival())).withColumn(
         "_repeats", repeats if repeats is not None else F.lit(0).cast("bigint"))
-    agg = keyed.groupBy(spec.key, "_group").agg(
+    agg = keyed.groupBy(*within, spec.key, "_group").agg(
         F.max_by(F.struct(*payload, "_repeats"), _arrival()).alias("w"),
         F.count(F.lit(1)).alias("n"),
         F.sum("_repeats").alias("all_repeats"),
@@ -169,29 +170,29 @@ def _keep_last(rows: DataFrame, spec: EntitySpec, repeats: Column | None) -> Dat
     body["rows"] = F.when(is_reject, F.col("n")).otherwise(F.lit(1))
     body["dropped"] = F.when(is_reject, F.col("w._repeats")).otherwise(F.col("all_repeats"))
     body["superseded"] = F.when(is_reject, F.lit(0)).otherwise(F.col("n") - 1)
-    return agg.select(*_outcome(spec, F.when(is_reject, F.lit(REJECTED)).otherwise(F.lit(PUBLISHED)), body))
+    return agg.select(*_outcome(spec, F.when(is_reject, F.lit(REJECTED)).otherwise(F.lit(PUBLISHED)), body, within))
 
 
-def _dedupe_then_keep_last(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+def _dedupe_then_keep_last(rows: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """Exact repeats (all cleaned business columns equal, nulls equal) keep their earliest row."""
     flags = flag_columns(spec)
-    survivors = rows.groupBy(*spec.columns).agg(
+    survivors = rows.groupBy(*within, *spec.columns).agg(
         F.min(F.struct(*ARRIVAL, *flags)).alias("_first"),
         F.count(F.lit(1)).alias("_n"),
-    ).select(*spec.columns, *[F.col("_first." + c).alias(c) for c in list(ARRIVAL) + flags],
+    ).select(*within, *spec.columns, *[F.col("_first." + c).alias(c) for c in list(ARRIVAL) + flags],
              (F.col("_n") - 1).alias("_dup"))
     checked = survivors.withColumn("rules", rules_of(rule_checks(spec, {"null_key", "required", "bad", "range", "length"})))
-    return _keep_last(checked, spec, F.col("_dup"))
+    return _keep_last(checked, spec, F.col("_dup"), within)
 
 
-def _keep_first(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+def _keep_first(rows: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """Only the first landed row of a key counts; if it breaks a rule the key is absent."""
     payload = list(spec.columns) + list(ARRIVAL) + flag_columns(spec)
-    agg = rows.groupBy(spec.key).agg(
+    agg = rows.groupBy(*within, spec.key).agg(
         F.min_by(F.struct(*payload), _arrival()).alias("w"),
         F.count(F.lit(1)).alias("n"),
     )
-    first = agg.select(*[F.col("w." + c).alias(c) for c in payload], "n")
+    first = agg.select(*within, *[F.col("w." + c).alias(c) for c in payload], "n")
     first = first.withColumn("rules", rules_of(rule_checks(spec, {"required", "bad", "range", "length"})))
     null_key = F.col(spec.key).isNull()
     bad = F.size("rules") > 0
@@ -199,10 +200,10 @@ def _keep_first(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     body["rows"] = F.when(null_key, F.lit(0)).otherwise(F.lit(1))
     body["dropped"] = F.when(null_key, F.col("n")).otherwise(F.col("n") - 1)
     outcome = F.when(null_key, F.lit(DROPPED)).when(bad, F.lit(REJECTED)).otherwise(F.lit(PUBLISHED))
-    return first.select(*_outcome(spec, outcome, body))
+    return first.select(*_outcome(spec, outcome, body, within))
 
 
-def _merge_first_non_null(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+def _merge_first_non_null(rows: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """Rows with unreadable values are rejected one by one; the others of a key
     merge into one row taking each column's first non-null value in arrival
     order. The merged row is then checked against the length and digit limits."""
@@ -214,7 +215,7 @@ def _merge_first_non_null(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     merged = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
               for c in spec.columns if c != spec.key]
     flags = [F.max(F.col(f)).alias(f) for f in flag_columns(spec)]
-    agg = keyed.groupBy(spec.key, "_group").agg(
+    agg = keyed.groupBy(*within, spec.key, "_group").agg(
         *merged, *flags,
         F.first("rules").alias("_row_rules"),
         F.count(F.lit(1)).alias("n"),
@@ -235,30 +236,36 @@ def _merge_first_non_null(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     outcome = (F.when(null_key, F.lit(DROPPED))
                .when(is_row_reject | resolved_reject, F.lit(REJECTED))
                .otherwise(F.lit(PUBLISHED)))
-    return staged.select(*_outcome(spec, outcome, body))
+    return staged.select(*_outcome(spec, outcome, body, within))
 
 
-def stage_outcomes(raw: DataFrame, spec: EntitySpec, known: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Outcomes of conforming one landed feed (see module docstring)."""
-    rows = clean(raw, spec)
+def stage_outcomes(raw: DataFrame, spec: EntitySpec, known: dict[str, DataFrame] | None = None,
+                   within: tuple[str, ...] = ()) -> DataFrame:
+    """Outcomes of conforming one landed feed (see module docstring).
+
+    ``within`` names extra columns of ``raw`` that split the feed into
+    independent parts, each resolved on its own (for example one part per
+    load); they are carried into the outcomes.
+    """
+    rows = clean(raw, spec, within)
     if spec.policy == MERGE_FIRST_NON_NULL:
-        return _merge_first_non_null(rows, spec)
+        return _merge_first_non_null(rows, spec, within)
     if spec.policy == KEEP_FIRST:
-        return _keep_first(rows, spec)
+        return _keep_first(rows, spec, within)
     if spec.policy == DEDUPE_KEEP_LAST:
-        return _dedupe_then_keep_last(rows, spec)
+        return _dedupe_then_keep_last(rows, spec, within)
     if spec.policy == KEEP_LAST:
         if spec.references:
             rows = _with_references(rows, spec, known or {})
         kinds = {"null_key", "required", "bad", "range", "length", "orphan"}
-        return _keep_last(rows.withColumn("rules", rules_of(rule_checks(spec, kinds))), spec, None)
+        return _keep_last(rows.withColumn("rules", rules_of(rule_checks(spec, kinds))), spec, None, within)
     raise ValueError(f"unknown policy {spec.policy!r}")
 
 
-def published_rows(outcomes: DataFrame, spec: EntitySpec) -> DataFrame:
+def published_rows(outcomes: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """The resolved rows, in the typed table's columns and types."""
     return outcomes.where(F.col("outcome") == PUBLISHED).select(
-        *[F.col(f.name).cast(f.dtype).alias(f.name) for f in spec.fields])
+        *within, *[F.col(f.name).cast(f.dtype).alias(f.name) for f in spec.fields])
 
 
 def reject_rows(outcomes: DataFrame) -> DataFrame:

@@ -103,6 +103,11 @@ class TableStore:
         older = [n for n in v if n <= version]
         return v[max(older)] if older else None
 
+    def read_all(self, name: str, through: int | None = None) -> DataFrame | None:
+        """The union of every committed version (for tables kept as appended batches)."""
+        folders = [f for n, f in sorted(self.versions(name).items()) if through is None or n <= through]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
         """The latest committed version, or the newest one not after ``version``."""
         folder = self.folder(name, version)
