@@ -54,6 +54,10 @@ LABELLED = """
  5 1.00 40 0.00 35 0.00 0 1 0 1
  6 0.00  0 0.00  0 0.00 0 1 0 1
  3 1.00  2 1.00  3 1.00 0 0 0 0
+ 2 1.00  0 0.00  1 1.00 0 0 0 0
+ 4 1.00 12 0.00  9 0.00 0 0 0 0
+ 1 1.00 30 0.00 40 0.00 0 0 0 0
+ 2 1.00  1 1.00 35 0.00 0 0 0 0
  1 1.00  1 1.00  1 1.00 0 0 0 0
 12 0.90 10 0.95 14 1.00 0 0 0 0
  7 0.50  3 1.00  6 0.80 0 0 0 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -31,16 +32,19 @@ RULES = (
 )
 
 
-def _windows(words: Column) -> Column:
-    """A hash of each window of five of the given word hashes; null for fewer words."""
-    return F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW)))))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that mentions ``value`` often and yet computes it once, wherever the optimizer moves it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def _sorted_if_repeated(windows: Column) -> Column:
-    """The windows with their places, equal ones side by side; null if no window occurs twice."""
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
-                  F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+def _repeated_words(words: Column) -> Column:
+    """How many of the words lie in windows of five that occur twice or more."""
+    windows = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - WINDOW), lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW)))))
+    # Most texts end here. In the others, sorting puts equal windows side by side.
+    repeated = lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), _let(F.array_sort(
+        F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), lambda order: _covered(_repeated_starts(order))))
+    return F.coalesce(F.when(F.size(words) > WINDOW, _let(windows, repeated)), F.lit(0))
 
 
 def _repeated_starts(order: Column) -> Column:
@@ -56,60 +60,52 @@ def _covered(starts: Column) -> Column:
                                                            i.alias("last")), lambda s: s["n"])
 
 
-def with_quality(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
-    """``docs`` with the measures of their whole texts, ``base_failed`` and ``kept``.
+def _held(of: Column, rules) -> Column:
+    """One condition out of the table of thresholds."""
+    return reduce(and_, ((of["n_words"] < fewest) | of[measure].between(F.lit(float("-inf") if least is None else least),
+                                                                       F.lit(float("inf") if most is None else most))
+                         for measure, least, most, fewest in rules), F.lit(True))
+
+
+def quality(text: Column, rules=RULES) -> Column:
+    """A struct of the measures of a whole text, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words lie in
     repeated windows of five. ``kept``: not that, and within every rule of the
-    table. A null text has no words and fails. Measures replace columns of the
-    same names; everything runs as built-in expressions on the executors.
+    table. A null text has no words and fails. Built-in expressions only.
     """
-    names = [*MEASURES, "base_failed", "kept"]
-    own = docs.drop(*(n for n in names if n in docs.columns and n != text))
-    body = F.coalesce(F.col(text), F.lit(""))
-    split = own.withColumns({"words_": F.array_remove(F.split(body, WHITE), ""),
-                             "lines_": F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
-    # One step for each array that a later one looks into, so that none is made again for each of its elements.
-    split = split.withColumn("hashes_", F.transform("words_", lambda w: F.xxhash64(w)))
-    split = split.withColumn("windows_", _windows(F.col("hashes_")))
-    split = split.withColumn("order_", _sorted_if_repeated(F.col("windows_")))
-    n = F.size("words_")
-    per_word = F.greatest(n, F.lit(1))
-    measured = split.withColumns({
-        "n_words": n.cast("long"),
-        "word_chars": F.char_length(F.array_join("words_", "")).cast("long"),
-        "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long"),
-        "n_repeat_words": F.coalesce(_covered(_repeated_starts(F.col("order_"))), F.lit(0)).cast("long"),
-        "stop_word_share": F.size(F.filter("words_", lambda w: w.isin(STOP_WORDS))) / per_word,
-        "dup_line_share": (F.size("lines_") - F.size(F.array_distinct("lines_"))) / F.greatest(F.size("lines_"), F.lit(1)),
-    }).withColumns({"mean_word_chars": F.col("word_chars") / per_word, "symbols_per_word": F.col("n_symbols") / per_word})
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & verdict(rules))
-            .select(*own.columns, *names))
-
-
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "mean_word_chars", "symbols_per_word",
-            "stop_word_share", "dup_line_share")
-
-
-def verdict(rules=RULES) -> Column:
-    """One condition out of the table of thresholds."""
-    held = [(F.col("n_words") < fewest) | F.col(measure).between(F.lit(-1.0 if least is None else least),
-                                                                F.lit(float("inf") if most is None else most))
-            for measure, least, most, fewest in rules]
-    return reduce(and_, held, F.lit(True))
+    body = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(body, WHITE), "")
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    of_words = lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        _repeated_words(w).cast("long").alias("n_repeat_words"), F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).alias("stop_words"))
+    of_lines = lambda x: F.struct(F.size(x).alias("lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
+    counts = F.struct(_let(words, of_words).alias("w"), _let(lines, of_lines).alias("l"),
+                      F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
+
+    def measures(c: Column) -> Column:
+        per_word, per_line = F.greatest(c["w"]["n_words"], F.lit(1)), F.greatest(c["l"]["lines"], F.lit(1))
+        return F.struct(
+            c["w"]["n_words"].alias("n_words"), c["w"]["word_chars"].alias("word_chars"), c["n_symbols"].alias("n_symbols"),
+            c["l"]["n_dup_lines"].alias("n_dup_lines"), c["w"]["n_repeat_words"].alias("n_repeat_words"),
+            (c["w"]["word_chars"] / per_word).alias("mean_word_chars"), (c["n_symbols"] / per_word).alias("symbols_per_word"),
+            (c["w"]["stop_words"] / per_word).alias("stop_word_share"), (c["l"]["n_dup_lines"] / per_line).alias("dup_line_share"))
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+        return F.struct(m.alias("measures"), failed.alias("base_failed"), (~failed & _held(m, rules)).alias("kept"))
+
+    return _let(_let(counts, measures), judged)
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their own columns whatever these are called."""
-    rows = docs.select(F.struct("*").alias("row_"), F.col(text).alias("text_"))
-    return with_quality(rows, "text_", rules).where("kept").select("row_.*")
+    """The rows of ``docs`` that no rule rejects."""
+    return docs.where(quality(F.col(text), rules)["kept"])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return with_quality(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                     "base_failed", "kept", "mean_word_chars", "symbols_per_word", "stop_word_share", "dup_line_share")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", quality(F.col("text")).alias("q"))
+    return docs.select("doc_id", *(f"q.measures.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+                       "q.base_failed", "q.kept", *(f"q.measures.{m}" for m, *_ in RULES))
