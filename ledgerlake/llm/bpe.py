@@ -20,7 +20,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space that two cuts at spaces would wrongly part.
 LONG_GAP = regex.compile(r"\s (?!\S)")
 #: Words kept with their ids by each Python worker. Frequent words come early, so the first ones stay.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
+#: Characters encoded at a time, which bounds the memory of a Python worker whatever the batch; longer texts come alone.
+PORTION = 1_000_000
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -109,7 +111,7 @@ class BytePairs:
         if len(known) < KEPT_WORDS:
             known.update(fresh)
         else:
-            known = _Both(fresh, known)
+            known = Both(fresh, known)
         special = {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
         return [np.frombuffer(b"".join(b"".join(map(known.__getitem__, p)) if isinstance(p, list) else special[p] for p in parts), "<u4")
                 for parts in cut]
@@ -127,7 +129,7 @@ class BytePairs:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-class _Both(dict):
+class Both(dict):
     """New words of a batch, and the kept ones."""
 
     def __init__(self, fresh: dict[str, bytes], kept: dict[str, bytes]):
@@ -138,6 +140,20 @@ class _Both(dict):
         return self.kept[unit]
 
 
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``PORTION`` characters, null ones as empty."""
+    part: list[str] = []
+    size = 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= PORTION:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 @lru_cache(maxsize=2)
 def _vocabulary(definition: str) -> BytePairs:
     """The vocabulary of a definition, built once in each Python worker."""
@@ -156,7 +172,7 @@ def encode(text: Column, definition) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = _vocabulary(definition.value).encode([t or "" for t in batch.to_pylist()])
+            found = [ids for texts in portions(batch) for ids in _vocabulary(definition.value).encode(texts)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, "<u4")]).astype(np.int32)))
 

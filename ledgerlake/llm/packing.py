@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe import share_definition
+from ledgerlake.llm.bpe import Both, byte_letters, portions, share_definition
 from ledgerlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END = 1
 #: Words kept with their ids by each Python worker. Frequent words come early, so the first ones stay.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -27,26 +29,57 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << k for k in reversed(range(rest.bit_length())) if rest >> k & 1]
 
 
+#: How the tokenizer cuts a lower-case text; white space is dropped.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Up to here characters have no combining forms, and lower case and classes are those of the tokenizer.
+LATIN_END = "\u0250"
+
+
 class WordIds:
-    """Ids of texts by a tokenizer that drops white space, so that each word has its ids wherever it stands."""
+    """Ids of texts by a tokenizer of lower-case words, which have the same ids wherever they stand.
+
+    Each distinct word goes to the tokenizers library once. Plain Latin words
+    are cut into pieces here and go to its merging model alone, which takes a
+    fourth of the time; all others go through the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            plain = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
+            if len(self.pieces) < KEPT_WORDS:
+                self.pieces[piece] = ids
+        return ids
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        ids, others = {}, []
+        for word in words:
+            if word.isprintable() and max(word) < LATIN_END and "<|" not in word:
+                ids[word] = b"".join(map(self._piece, PIECES.findall(word.lower())))
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return ids | {w: array("I", e.ids).tobytes() for w, e in zip(others, found)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian numbers in a row."""
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        fresh = list({w for words in cut for w in words} - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        ids = dict(zip(fresh, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        if len(self.known) < KEPT_WORDS:
-            self.known.update(ids)
-            ids = {}
-        known = self.known
-        return [b"".join([known[w] if w in known else ids[w] for w in words]) if ids else b"".join(map(known.__getitem__, words)) for words in cut]
+        known, fresh = self.known, self._learn({w for words in cut for w in words} - self.known.keys())
+        if len(known) < KEPT_WORDS:
+            known.update(fresh)
+        else:
+            known = Both(fresh, known)
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +106,7 @@ def pack(docs: DataFrame, definition, key: str = "doc_id", text: str = "text", l
         encoder = _word_ids(definition.value)
         for batch in batches:
             row, start, length, ids, total = [], [], [], [], []
-            for i, found in enumerate(encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
+            for i, found in enumerate(x for texts in portions(batch.column(1)) for x in encoder.encode(texts)):
                 whole, at = found + last, 0
                 for n in piece_lengths(len(whole) // 4, longest):
                     row.append(i)
