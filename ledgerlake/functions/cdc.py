@@ -78,9 +78,14 @@ def base64_decimal(c: Column | str, scale: int) -> Column:
     return F.when((F.octet_length(raw) >= 1) & (F.octet_length(raw) <= 8), value)
 
 
+#: Epoch milliseconds of the years 1 to 9999.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def epoch_millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as UTC wall time (``timestamp_ntz``), independent of the session zone."""
-    return F.timestamp_add("MILLISECOND", col_of(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch milliseconds as UTC wall time (``timestamp_ntz``), independent of the session zone; null outside the years 1 to 9999."""
+    known = F.when(col_of(ms).between(_FIRST_MS, _LAST_MS), col_of(ms))
+    return F.timestamp_add("MILLISECOND", known, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def flat_value_json(columns: list[tuple[str, Column]], op: Column | str, table: str,

@@ -79,4 +79,5 @@ def bad_whole_number(c: Column | str) -> Column:
 def integer_digits(c: Column | str) -> Column:
     """Number of digits in the integer part of a number (0 has one digit)."""
     c = col_of(c)
-    return F.length(F.floor(F.abs(c)).cast("string"))
+    # As a decimal, since the least integer has no absolute value of its own type.
+    return F.length(F.floor(F.abs(c.cast("decimal(38,6)"))).cast("string"))

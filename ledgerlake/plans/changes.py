@@ -42,8 +42,14 @@ def key_object(key: Column | str) -> Column:
     return F.when(C.is_valid_utf8_bytes(key), C.parse_object(key.cast("string")))
 
 
+def _allow_repeated_fields(messages: DataFrame) -> None:
+    """Let the session read JSON objects that repeat a field; the last value wins."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode keys and values and classify each message (one row per message)."""
+    _allow_repeated_fields(messages)
     value_text = F.col("value").cast("string")
     with_obj = messages.select(
         "topic", "partition", "offset", *keep,
@@ -79,6 +85,7 @@ TRANSACTION_TEXT_FIELDS = ("TXN_ID", "SRC_ACCOUNT_ID", "DST_ACCOUNT_ID", "MERCHA
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
     """Typed transaction rows from the transaction topic's record messages."""
+    _allow_repeated_fields(messages)
     topic = C.topic_of("TRANSACTIONS")
     msgs = messages.where(F.col("topic") == topic).select(
         "partition", "offset",
@@ -88,7 +95,7 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
     return msgs.where(obj.isNotNull()).select(
         "partition", "offset",
         text["TXN_ID"], text["SRC_ACCOUNT_ID"], text["DST_ACCOUNT_ID"], text["MERCHANT_ID"],
-        C.base64_decimal(C.field(obj, "AMOUNT"), 2).cast("decimal(10,2)").alias("amount"),
+        C.base64_decimal(C.field(obj, "AMOUNT"), 2).try_cast("decimal(10,2)").alias("amount"),
         text["CURRENCY"], text["CHANNEL"],
         C.epoch_millis_to_timestamp(C.field(obj, "TS", "bigint")).alias("ts"),
         text["STATUS"],

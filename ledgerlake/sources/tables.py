@@ -71,6 +71,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = _Files(spark)
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -111,7 +112,11 @@ class TableStore:
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
         """The latest committed version, or the newest one not after ``version``."""
         folder = self.folder(name, version)
-        return None if folder is None else self.spark.read.parquet(folder)
+        if folder is None:
+            return None
+        # A partitioned table without rows has no file that could tell its columns.
+        schema = self._schemas.get(folder)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)
 
     def write(self, name: str, df: DataFrame, version: int | None = None,
               partition_by: tuple[str, ...] = ()) -> int:
@@ -129,6 +134,8 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+            data = [f for f in df.schema if f.name not in partition_by]
+            self._schemas[folder] = StructType(data + [df.schema[c] for c in partition_by])
         writer.parquet(folder)
         return version
 
