@@ -53,16 +53,15 @@ class BytePairs:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word. All words lie in one flat array of symbols.
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, as 32-bit numbers in a row. All words lie in one flat array of symbols.
 
         A round looks up each two neighbours among the sorted pairs, and joins
         in every word the neighbours of lowest rank; words without a pair are done.
         """
-        ids: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
-        at = np.flatnonzero([len(w) for w in words])
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(at)), [len(words[i]) for i in at])
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        done = [(symbols[:0], word[:0])]
         while len(symbols):
             rank = np.full(len(symbols), _NEVER)
             inner = np.flatnonzero(word[1:] == word[:-1])
@@ -73,9 +72,8 @@ class BytePairs:
             least = np.minimum.reduceat(rank, starts)
             lengths = np.diff(np.r_[starts, len(word)])
             if (least == _NEVER).any():
-                for k in np.flatnonzero(least == _NEVER):
-                    ids[at[word[starts[k]]]] = symbols[starts[k]:starts[k] + lengths[k]]
                 going = np.repeat(least != _NEVER, lengths)
+                done.append((symbols[~going], word[~going]))
                 symbols, word, rank = symbols[going], word[going], rank[going]
                 lengths, least = lengths[least != _NEVER], least[least != _NEVER]
                 if not len(symbols):
@@ -90,13 +88,16 @@ class BytePairs:
             stay = np.ones(len(symbols), bool)
             stay[spots + 1] = False
             symbols, word = symbols[stay], word[stay]
-        return ids
+        ids, word = (np.concatenate(x) for x in zip(*done))
+        row = ids[np.argsort(word, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+        return [row[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, units: set[str]) -> dict[str, bytes]:
         """Ids, as 32-bit numbers in a row, of texts that no word crosses."""
         cut = {u: WORDS.findall(u) for u in units}
         words = list({w for found in cut.values() for w in found})
-        ids = dict(zip(words, (x.astype("<u4").tobytes() for x in self.merge([w.encode() for w in words]))))
+        ids = dict(zip(words, self.merge([w.encode() for w in words])))
         return {u: b"".join(map(ids.__getitem__, found)) for u, found in cut.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
