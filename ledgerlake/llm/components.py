@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.groups import join_groups
 from ledgerlake.llm.saved import saved
 
 
@@ -16,11 +17,12 @@ def _to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link neighbours of each node to the least node among it and them.
 
     ``edges`` holds (node ``a``, neighbour ``b``). The least neighbour is an
-    aggregate joined back, so a node with a third of all links needs no task
-    of its own.
+    aggregate joined back, and the nodes with most links are broadcast, so a
+    node with a third of all links needs no task of its own.
     """
-    least = edges.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m")).select("of", F.least("of", "m").alias("m"))
-    joined = edges.join(least, F.col("a") == F.col("of"))
+    least = (edges.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("m"), F.count("*").alias("links"))
+             .select("of", F.least("of", "m").alias("m"), "links"))
+    joined = join_groups(edges, least, "a", "of", "links")
     pairs = joined.where(F.col("b") > F.col("a")).select("b", "m") if larger_only else joined.select("b", "m").unionByName(least.select(F.col("of").alias("b"), "m"))
     return pairs.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.groups import join_groups
 from ledgerlake.llm.saved import saved
 from ledgerlake.sources.tables import read_table
 
@@ -109,8 +110,9 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     single = marked.where(~F.col("again")).select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
                                                   F.lit(True).alias("kept"), "digest")
     several = marked.where("again").select("id", "digest", "row")
-    groups = several.groupBy(F.col("digest").alias("of")).agg(F.max(F.struct("id", "row")).alias("stays"), F.count("*").alias("group_size"))
-    grouped = several.join(groups, F.col("digest") == F.col("of")).select(
+    groups = saved(several.groupBy(F.col("digest").alias("of")).agg(F.max(F.struct("id", "row")).alias("stays"), F.count("*").alias("group_size")),
+                   "copy-groups")
+    grouped = join_groups(several, groups, "digest", "of", "group_size").select(
         "id", F.col("stays.id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"), "digest")
     return single.unionByName(grouped).select(F.col("id").alias(key), "keep_id", "group_size", "kept",
                                               F.lower(F.hex("digest")).alias("text_sha256"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
+from ledgerlake.llm.groups import join_groups
 from ledgerlake.llm.saved import saved
 from ledgerlake.sources.tables import read_table
 
@@ -192,7 +193,7 @@ def close_links(prints: DataFrame, part: int = BUCKET_PART) -> DataFrame:
     parts = F.ceil(F.col("n") / part).cast("long")
     own = F.pmod(F.xxhash64("print"), parts)
     other = lambda k: F.when(parts == 1, F.lit(0).cast("long")).otherwise(F.least(own, k) * parts + F.greatest(own, k))
-    dealt = (rows.join(counts, F.col("bucket") == F.col("of"))
+    dealt = (join_groups(rows, counts, "bucket", "of", "n")
              .withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), other)))
              .select("bucket", "pair", "print"))
 
@@ -237,13 +238,13 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     others. A null key never names a component unless all its keys are null.
     """
     prints = saved(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print")), "prints")
-    firsts = prints.groupBy("print").agg(F.min("id").alias("first"))
+    firsts = prints.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     roots = components(close_links(firsts))
     rooted = saved(firsts.join(roots, F.col("print") == F.col("node"), "left")
-                   .select("print", "first", F.coalesce("root", "print").alias("root")), "roots")
-    named = rooted.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("component_id"))
-    found = rooted.join(named, F.col("root") == F.col("of")).select(F.col("print").alias("own"), "component_id")
-    return prints.join(found, F.col("print") == F.col("own")).select(F.col("id").alias(key), "print", "component_id")
+                   .select("print", "first", "n", F.coalesce("root", "print").alias("root")), "roots")
+    named = rooted.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("component_id"), F.count("*").alias("prints"))
+    found = saved(join_groups(rooted, named, "root", "of", "prints").select(F.col("print").alias("own"), "component_id", "n"), "groups")
+    return join_groups(prints, found, "print", "own", "n").select(F.col("id").alias(key), "print", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
