@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger
     neighbours, then its smaller ones and itself, to the least of them. Each
-    round is written, and the number of rounds grows with the logarithm of the
+    step is written, and the number of rounds grows with the logarithm of the
     longest chain. Roots and nodes without links have no row.
     """
     edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
@@ -42,4 +42,5 @@ def components(links: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
-        edges = saved(_to_least(_to_least(_mirrored(edges), larger_only=True), larger_only=False), "links")
+        up = saved(_to_least(_mirrored(edges), larger_only=True), "links")
+        edges = saved(_to_least(up, larger_only=False), "links")

@@ -189,7 +189,7 @@ def close_links(prints: DataFrame, part: int = BUCKET_PART) -> DataFrame:
     compared in a group of their own, so any bucket is compared completely.
     """
     rows = prints.select("print", F.explode(_bucket_keys(F.col("print"))).alias("bucket"))
-    counts = rows.groupBy(F.col("bucket").alias("of")).agg(F.count("*").alias("n")).where("n > 1")
+    counts = saved(rows.groupBy(F.col("bucket").alias("of")).agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     parts = F.ceil(F.col("n") / part).cast("long")
     own = F.pmod(F.xxhash64("print"), parts)
     other = lambda k: F.when(parts == 1, F.lit(0).cast("long")).otherwise(F.least(own, k) * parts + F.greatest(own, k))
@@ -238,7 +238,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     others. A null key never names a component unless all its keys are null.
     """
     prints = saved(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print")), "prints")
-    firsts = prints.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    firsts = saved(prints.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n")), "prints")
     roots = components(close_links(firsts))
     rooted = saved(firsts.join(roots, F.col("print") == F.col("node"), "left")
                    .select("print", "first", "n", F.coalesce("root", "print").alias("root")), "roots")
