@@ -64,6 +64,12 @@ class _Files:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def qualified_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Each path with its file system, encoded as in the ``_metadata.file_path`` of rows read from it."""
+    files = _Files(spark)
+    return [str(fs.makeQualified(p).toUri().toString()) for fs, p in map(files._fs, paths)]
+
+
 class TableStore:
     """Named tables below one root folder, each a set of committed versions."""
 

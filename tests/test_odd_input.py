@@ -9,7 +9,7 @@ from ledgerlake.plans import changes
 from ledgerlake.plans import entities as E
 from ledgerlake.plans.staging_jobs import Staging, publish
 from ledgerlake.sources.delimited import Delivery
-from ledgerlake.sources.landing import land_feed
+from ledgerlake.sources.landing import land_feed, raw_path
 from ledgerlake.sources.tables import TableStore, new_run_folder
 from ledgerlake.streaming import jobs
 
@@ -65,7 +65,8 @@ def test_decoding_survives_odd_messages(spark):
 def test_landing_keeps_blank_rows_line_breaks_and_white_space(spark, tmp_path):
     path = tmp_path / "f.tsv"
     path.write_bytes(b'a\tb\tc\n 1 \t"x\ny"\tz\n\t\t\nn\xffo\t2\t3\n')
-    rows = land_feed(spark, str(tmp_path / "out"), "f", COLUMNS, [Delivery(str(path), "/in/f.tsv", dt.datetime(2025, 1, 1))]).collect()
+    land_feed(spark, str(tmp_path / "out"), "f", COLUMNS, [Delivery(str(path), "/in/f.tsv", dt.datetime(2025, 1, 1))])
+    rows = spark.read.parquet(raw_path(str(tmp_path / "out"), "f")).collect()
     found = {r.rownum_in_file: tuple(r[c] for c in COLUMNS) for r in rows}
     assert found == {1: (" 1 ", "x\ny", "z"), 2: (None, None, None), 3: ("no", "2", "3")}
 
