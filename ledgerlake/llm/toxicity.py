@@ -39,17 +39,19 @@ PUNCTUATION = ".,;:!?()[]{}<>*#$%&|/\\-_=+~`^@" + OPENING
 class Term:
     """A word of the lexicon or, if ``begins``, the beginning of a family of words.
 
-    ``weights``: how surely a match with 0, 1, ... errors is toxic.
+    ``weights``: how surely a match with 0, 1, ... errors is toxic. ``clean``:
+    words of clean texts that are so close to the term, and yet no misspellings.
     """
 
     text: str
     begins: bool
     weights: tuple[float, ...]
+    clean: frozenset[str] = frozenset()
 
 
-def most_errors(term: str, begins: bool = False) -> int:
-    """Errors allowed in a term: none in short ones and in beginnings, else one, and two from nine letters."""
-    return 0 if begins or len(term) < 5 else 1 if len(term) < 9 else 2
+def most_errors(term: str) -> int:
+    """Errors allowed in a term or beginning: one, two from nine letters, and none in three, where two letters would tell nothing."""
+    return 0 if len(term) < 4 else 1 if len(term) < 9 else 2
 
 
 @dataclass
@@ -71,7 +73,7 @@ class Automaton:
     def __init__(self, terms: list[Term]):
         self.nodes = [_Node()]
         for number, term in enumerate(terms):
-            most, at = most_errors(term.text, term.begins), 0
+            most, at = most_errors(term.text), 0
             self.nodes[0].errors = max(self.nodes[0].errors, most)
             for letter in term.text:
                 at = self.nodes[at].children.setdefault(letter, len(self.nodes))
@@ -82,13 +84,13 @@ class Automaton:
                 self.nodes[at].begins = number
             else:
                 self.nodes[at].term = number
-        self.allowed = [most_errors(t.text, t.begins) for t in terms]
+        self.allowed = [most_errors(t.text) for t in terms]
         self.letters = {c for n in self.nodes for c in n.children}
         self.numbers: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
         self.ends: list[tuple[int, int] | None] = []
-        self.fixed: list[tuple[int, int] | None] = []
+        self.begun: list[tuple[int, int] | None] = []
         self.start = self._number({(0, 0)})
 
     def _number(self, states: set[tuple[int, int]]) -> int:
@@ -104,10 +106,10 @@ class Automaton:
             self.numbers[key] = len(self.sets)
             self.sets.append(key)
             self.steps.append({})
-            whole = [(e, self.nodes[n].term) for n, e in key if self.nodes[n].term >= 0 and e <= self.allowed[self.nodes[n].term]]
-            begun = [(e, self.nodes[n].begins) for n, e in key if self.nodes[n].begins >= 0 and e == 0]
-            self.ends.append(min(whole)[::-1] if whole else None)
-            self.fixed.append(min(begun)[::-1] if begun else None)
+            whole = [(e, t) for n, e in key if (t := self.nodes[n].term) >= 0 and e <= self.allowed[t]]
+            begun = [(e, t) for n, e in key if (t := self.nodes[n].begins) >= 0 and e <= self.allowed[t]]
+            self.ends.append(min(whole, default=None))
+            self.begun.append(min(begun, default=None))
         return self.numbers[key]
 
     def _step(self, at: int, letter: str) -> int:
@@ -124,7 +126,7 @@ class Automaton:
 
     def match(self, word: str) -> tuple[int, int] | None:
         """Number of the term that the word is or begins with, and the errors in it; the term with the fewest errors."""
-        at, begun = self.start, None
+        at, best = self.start, None
         for letter in word:
             if letter not in self.letters:
                 letter = ""
@@ -132,11 +134,15 @@ class Automaton:
             if letter not in step:
                 step[letter] = self._step(at, letter)
             at = step[letter]
-            begun = begun or self.fixed[at]
+            begun = self.begun[at]
+            if begun and (not best or begun[0] < best[0]):
+                best = begun
             if not self.sets[at]:
-                return begun
+                break
         end = self.ends[at]
-        return end if end and (end[1] == 0 or not begun) else begun
+        if end and (not best or end[0] <= best[0]):
+            best = end
+        return best and best[::-1]
 
 
 class Scorer:
@@ -152,8 +158,9 @@ class Scorer:
         """How surely a word as written is a toxic term; words joined by a hyphen count each."""
         best = 0.0
         for part in word.replace("-", " ").split():
-            found = self.automaton.match(part.strip(PUNCTUATION))
-            if found:
+            bare = part.strip(PUNCTUATION)
+            found = self.automaton.match(bare)
+            if found and bare not in self.terms[found[0]].clean:
                 best = max(best, self.terms[found[0]].weights[found[1]])
         return best
 
@@ -191,7 +198,7 @@ def learn_terms(labelled: DataFrame, text: str = "text", toxic: str = "toxic", k
     document don't make its rare words look typical. Terms are words, and
     beginnings that many words share, with nearly all their contexts in toxic
     texts and too many of them for chance. How sure a misspelling is, is
-    learnt from the words near each term.
+    learnt from the words near each term, beginnings included.
     """
     sample = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).orderBy(F.xxhash64(key), key).limit(rows)
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -221,6 +228,8 @@ def learn_terms(labelled: DataFrame, text: str = "text", toxic: str = "toxic", k
             continue
         if begins:  # the longest beginning that loses next to nothing, as it catches the fewest other words
             bad, good, word, _ = max((x for x in begun if x[2].startswith(word) and x[0] >= 0.95 * bad), key=lambda x: len(x[2]))
+            if word in covered:
+                continue
             covered.add(word)
         chosen.append((bad, good, word, begins))
     sure = lambda bad, good: MENTIONED if good > 0.01 * bad else (bad + 0.5) / (bad + good + 1.0)
@@ -229,7 +238,12 @@ def learn_terms(labelled: DataFrame, text: str = "text", toxic: str = "toxic", k
 
 
 def _weigh_misspellings(terms: list[Term], counts: DataFrame) -> list[Term]:
-    """Set the weights of matches with errors by how toxic the texts are that have such words."""
+    """Set the clean words near each term, and the weights of matches with errors.
+
+    A word met in clean texts speaks for itself only. How sure a misspelling
+    is that no text has shown yet, is told by the near words met just once:
+    where many of those are clean, the next new one is likely clean too.
+    """
     if not terms:
         return []
 
@@ -240,14 +254,21 @@ def _weigh_misspellings(terms: list[Term], counts: DataFrame) -> list[Term]:
             found = [match(w) or (-1, 0) for w in batch.to_pylist()]
             yield pa.StructArray.from_arrays([pa.array([x[i] for x in found], pa.int32()) for i in (0, 1)], ["term", "errors"])
 
-    seen = {(r["term"], r["errors"]): (r["bad"], r["good"]) for r in counts.withColumn("near", nearest(F.col("word"))).where("near.errors > 0")
-            .groupBy("near.term", "near.errors").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect()}
+    near = (counts.withColumn("near", nearest(F.col("word"))).where("near.errors > 0 and (good > 0 or bad = 1)")
+            .select("word", "bad", "good", "near.*").collect())
+    clean: dict[int, set[str]] = {}
+    once: dict[tuple[int, int], list[int]] = {}
+    for r in near:
+        if r["good"] and r["bad"] < PURE_FAMILY * (r["bad"] + r["good"]):
+            clean.setdefault(r["term"], set()).add(r["word"])
+        if r["bad"] + r["good"] == 1:
+            once.setdefault((r["term"], r["errors"]), []).append(r["bad"])
 
     def weight(i: int, errors: int) -> float:
-        bad, good = seen.get((i, errors), (0, 0))
-        return (bad + 0.7) / (bad + good + 1.0) if good == 0 else bad / (bad + 3.0 * good)
+        toxic = once.get((i, errors), [])
+        return min(terms[i].weights[0], (sum(toxic) + 0.7) / (len(toxic) + 1.0))
 
-    return [Term(t.text, t.begins, (t.weights[0], weight(i, 1), weight(i, 2))) for i, t in enumerate(terms)]
+    return [Term(t.text, t.begins, (t.weights[0], weight(i, 1), weight(i, 2)), frozenset(clean.get(i, ()))) for i, t in enumerate(terms)]
 
 
 def toxicity(text: Column, terms: list[Term]) -> Column:

@@ -22,14 +22,28 @@ def _distance(a, b):
 def test_automaton_equals_edit_distance():
     terms = [Term(t, False, (1.0, 1.0, 1.0)) for t in ("nasty", "nastier", "abominable", "foul")] + [Term("grubb", True, (1.0, 0.0, 0.0))]
     match = Automaton(terms).match
-    words = ["nasty", "nsty", "nastyy", "nqsty", "nqqty", "abominable", "abonimable", "abomnble", "abmnble", "foul", "fool", "grubb", "grubby", "grub", "xgrubb", "", "nastie"]
+    beginning = lambda word, text: min(_distance(word[:n], text) for n in range(len(word) + 1))
+    words = ["grxbby", "gubbiest", "ffoul", "nasty", "nsty", "nastyy", "nqsty", "nqqty", "abominable", "abonimable", "abomnble", "abmnble", "foul", "fool", "grubb", "grubby", "grub", "xgrubb", "", "nastie"]
     for word in words:
-        near = [(d, i) for i, t in enumerate(terms) if not t.begins and (d := _distance(word, t.text)) <= toxicity.most_errors(t.text)]
-        want = 0 if word.startswith("grubb") else min(near)[0] if near else None
+        near = [(d, i) for i, t in enumerate(terms)
+                if (d := (beginning if t.begins else _distance)(word, t.text)) <= toxicity.most_errors(t.text)]
+        want = min(near)[0] if near else None
         found = match(word)
         assert (found and found[1]) == want, word
 
 
+def test_misspelled_short_terms_and_beginnings_are_found_and_clean_neighbours_are_not(documents):
+    # Made-up labelled texts: "scum" and "moron" are insults, "oron" is a clean word, and many words begin with "grubbel".
+    docs = [(i, f"w{i} oron w{i + 1} calm") for i in range(300)]
+    docs += [(1000 + i, f"v{i} scum v{i} moron v{i} grubbel{'abcdefgh'[i % 8]}") for i in range(100)]
+    terms = toxicity.learn_terms(documents(docs).withColumn("toxic", (F.col("doc_id") >= 1000).cast("int")))
+    assert len({(t.text, t.begins) for t in terms}) == len(terms)
+    score = Scorer(terms).score
+    for word in ("scum", "scumm", "sxum", "moron", "morron", "mpron", "grubbela", "grxbbela", "gubbelc"):
+        assert score(f"what a {word} you are") >= 0.5, word
+    assert score("the oron is here") == 0
+
+
 def test_quoted_terms_count_less():
     score = Scorer([Term("nasty", False, (0.9, 0.7, 0.7))]).score
     assert score("you are a nasty person") > 0.5 > score('they read out the "nasty" letter') > 0
