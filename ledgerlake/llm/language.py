@@ -15,8 +15,8 @@ from ledgerlake.sources.tables import read_table
 #: Texts sampled per language, and bytes of them that its dictionary holds at most.
 SAMPLE_TEXTS = 200
 DICTIONARY_BYTES = 30_000
-#: Languages with fewer labelled rows than this share of all are taken for mislabelled.
-LEAST_SHARE = 0.002
+#: A label with fewer distinct texts is taken for a slip.
+LEAST_TEXTS = 2
 #: Whole texts are compressed in pieces of this length, so that the dictionary, not the text itself, decides.
 PIECE_BYTES = 1_024
 #: A relative saving below this is too narrow to trust.
@@ -31,19 +31,19 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     rerun takes the same. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(500).collect()}
-    counts = {k: n for k, n in counts.items() if n >= LEAST_SHARE * sum(counts.values())}
-    if not counts:
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
+    distinct = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(place).alias("n"))
+                .orderBy(F.desc("rows"), "lang").collect()}
+    if not distinct:
         return {}
     # Of hashes spread evenly over [0, 1), about four times the wanted texts lie below the share.
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 4 * SAMPLE_TEXTS / n))))
+    share = F.create_map(*(F.lit(x) for k, n in distinct.items() for x in (k, min(1.0, 4 * SAMPLE_TEXTS / max(n, 1)))))
     some = rows.withColumn("place", place).where(F.col("place") < share[F.col("lang")]).groupBy("lang", "place").agg(F.first("text").alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     texts: dict[str, list[bytes]] = {}
     for r in some.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS).orderBy("lang", "rank").toLocalIterator():
         texts.setdefault(r["lang"], []).append(r["text"].lower().encode())
-    return {k: _fitted(texts[k]) for k in counts if k in texts}
+    return {k: _fitted(texts[k]) for k in distinct if len(texts.get(k, ())) >= LEAST_TEXTS}
 
 
 def _fitted(texts: list[bytes]) -> bytes:

@@ -62,6 +62,14 @@ def test_language_on_held_out_documents(spark, sf001):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows)
 
 
+def test_rare_and_much_copied_languages_are_learnt(documents):
+    rows = [(i, f"the cat and dog number {i}", "en") for i in range(3000)] + [(i, f"kissa ja koira {i}", "fi") for i in range(3000, 3003)]
+    rows += [(i, f"der hund und die katze {i % 3}", "de") for i in range(4000, 24000)] + [(30000, "a slip", "xx")]
+    learnt = language.learn_dictionaries(documents([r[:2] for r in rows], {i: k for i, _, k in rows}))
+    assert list(learnt) == ["de", "en", "fi"]
+    assert all(f"katze {i}".encode() in learnt["de"] for i in range(3))
+
+
 def test_language_of_odd_texts(documents):
     dictionaries = {"en": b"the cat and the dog " * 20, "de": b"der hund und die katze " * 20}
     docs = documents([(1, None), (2, "12 !?"), (3, "the dog and the cat and the dog"), (4, "die katze und der hund und die katze")])
