@@ -60,6 +60,23 @@ def test_quality_keeps_prose_and_drops_symbols(documents):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_stop_words_judge_only_languages_that_have_some(documents):
+    turkish = ("Sabah erkenden kalkan yaşlı balıkçı kayığını denize indirdi ve kürek çekmeye başladı. Hava serindi, martılar limanın üstünde "
+               "dönüyordu. Kıyıdaki evlerin ışıkları birer birer sönerken uzaktan vapurun düdüğü duyuldu. Adam ağlarını attı, sonra termosundan "
+               "çay doldurup güneşin doğuşunu seyretti. Öğleye doğru kasalar balıkla dolmuştu; torunu iskelede sevinçle bekliyordu, birlikte "
+               "pazara gidip akşam yemeği için taze ekmek aldılar.")
+    russian = ("Рано утром старый рыбак спустил лодку и взялся за вёсла. Было прохладно, над гаванью кружили чайки. В домах на берегу гасли огни, "
+               "издалека донёсся гудок парохода. Он забросил сети, налил чаю и долго смотрел, как встаёт солнце. К полудню ящики были полны рыбы; "
+               "внук радостно ждал его у причала, потом они вместе пошли на рынок и купили к ужину свежего хлеба.")
+    english = ("Early that morning the old man put his boat to sea and began to row. It was cool, and gulls were circling over the harbour. "
+               "One by one the lights in the houses went out, and the horn of a steamer was heard from far away. He cast his nets, poured "
+               "some tea and watched the sun as it rose over the bay.").upper()
+    keywords = " ".join(f"cheap{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    docs = documents([(1, turkish), (2, russian), (3, russian), (4, english), (5, keywords)], {1: "tr", 2: "ru", 3: "en", 4: "en", 5: "en"})
+    assert min(len(t.split()) for t in (turkish, russian, english)) >= 50
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [1, 2, 3, 4]
+
+
 def test_exact_copies_equal_brute_force(documents):
     texts = [(i, t) for i, t in enumerate(TEXTS * 3)] + [(100 + i, f"single {i}") for i in range(200)]
     fold = lambda t: hashlib.sha256((t or "").encode().lower()).hexdigest()  # bytes.lower() changes A-Z only
