@@ -30,6 +30,8 @@ ASIDE_WORDS = frozenset(
     "promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login form search "
     "comment comments respond reply replies discussion disqus share sharing social related recommended breadcrumb breadcrumbs pagination pager "
     "widget toolbar copyright legal disclaimer skip".split())
+#: Words before these tell of the state of a layout (has-sidebar, no-comments), not of what an element holds.
+STATE_WORDS = frozenset("has have no not with without hide hides show shows".split())
 MAIN_TAGS = frozenset(("article", "main"))
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -130,18 +132,36 @@ def _is_aside(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
-        found = re.split(r"[^a-z]+", "".join(values).lower())
-        if not (ASIDE_ROLES if name.lower() == "role" else ASIDE_WORDS).isdisjoint(found):
-            return True
+        for value in "".join(values).lower().split():
+            found = re.split(r"[^a-z]+", value)
+            if name.lower() == "role":
+                if not ASIDE_ROLES.isdisjoint(found):
+                    return True
+            elif not ASIDE_WORDS.isdisjoint(found) and STATE_WORDS.isdisjoint(found):
+                return True
     return False
 
 
+def _may_wrap(tag: str, attributes: str) -> bool:
+    """Whether an element of side matter is one by its class or id only, or a form, and so can be a layout around the main text."""
+    roles = {word for name, *values in ATTRIBUTE.findall(attributes) if name.lower() == "role" for word in "".join(values).lower().split()}
+    return (tag == "form" or tag not in ASIDE_TAGS) and ASIDE_ROLES.isdisjoint(roles)
+
+
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order. Tags left open end with the element around them."""
+    """The text blocks of a page in order. Tags left open end with the element around them.
+
+    Elements that look like side matter by their class, but hold the article
+    or main element that lies in the fewest of them, are layout, not side matter.
+    """
     found: list[Block] = []
+    within: list[tuple[int, ...]] = []  # for each block, where the elements of side matter around it begin
     stack: list[tuple[str, bool]] = []
     text: list[str] = []
-    linked = aside = main = heading = 0
+    aside: list[int] = []
+    wrappers: set[int] = set()
+    layout: tuple[int, ...] | None = None
+    linked = main = heading = 0
     linked_words = 0
 
     def close() -> None:
@@ -149,14 +169,16 @@ def blocks(page: str) -> list[Block]:
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
             n = whole.count(" ") + 1
-            found.append(Block(whole, n, min(1.0, linked_words / n), aside > 0, main > 0, heading > 0))
+            found.append(Block(whole, n, min(1.0, linked_words / n), bool(aside), main > 0, heading > 0))
+            within.append(tuple(aside))
         text.clear()
         linked_words = 0
 
     def leave(tag: str, apart: bool) -> None:
-        nonlocal linked, aside, main, heading
+        nonlocal linked, main, heading
         linked -= tag == "a"
-        aside -= apart
+        if apart:
+            aside.pop()
         main -= tag in MAIN_TAGS
         heading -= tag[:1] == "h" and tag[1:].isdigit()
 
@@ -185,11 +207,19 @@ def blocks(page: str) -> list[Block]:
             apart = _is_aside(tag, m[4])
             stack.append((tag, apart))
             linked += tag == "a"
-            aside += apart
+            if apart:
+                aside.append(at)
+                if _may_wrap(tag, m[4]):
+                    wrappers.add(at)
+            if tag in MAIN_TAGS and (layout is None or len(aside) < len(layout)):
+                layout = tuple(aside)
             main += tag in MAIN_TAGS
             heading += tag[:1] == "h" and tag[1:].isdigit()
     text.append(page[at:])
     close()
+    if layout and wrappers.issuperset(layout):
+        for block, around in zip(found, within):
+            block.aside = not set(around).issubset(layout)
     return found
 
 

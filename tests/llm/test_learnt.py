@@ -92,6 +92,22 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == texts[4] == ""
 
 
+ARTICLE = ("<h1>A title</h1><p>" + "The first words of a long story about the sea and those who live by it. " * 3 + "</p><p>"
+           + "Then some more of it follows here, as told by the keeper of the light. " * 3 + "</p>")
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar"><article>{ARTICLE}</article><div class="sidebar"><p>More to read</p></div></div>',
+    f'<div class="page no-comments">{ARTICLE}</div>',
+    f'<div class="layout sidebar-right"><nav><a href="/">Home</a></nav><main>{ARTICLE}</main><div class="comments"><article><p>I like it</p></article></div></div>',
+    f'<form id="all"><div class="header">Site</div><article>{ARTICLE}</article></form>',
+    f'<article>{ARTICLE}</article><div class="related"><article><p>Another story that is told elsewhere</p></article></div>',
+])
+def test_layout_around_the_article_is_no_side_matter(page):
+    want = html_text.main_text(f"<article>{ARTICLE}</article>", html_text.train())
+    assert want.count("\n\n") == 2 and html_text.main_text(page, html_text.train()) == want
+
+
 @pytest.fixture
 def totals(spark):
     from ledgerlake.sources.tables import new_run_folder
