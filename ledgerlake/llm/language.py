@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,9 +48,14 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 def _fitted(texts: list[bytes]) -> bytes:
-    """As much of each text as gives all of them an equal part of the dictionary."""
+    """As much of each text as gives all of them an equal part of the dictionary.
+
+    Where a part begins depends on the hash of its text, so that a header that
+    many texts share doesn't fill the dictionary.
+    """
     each = max(64, DICTIONARY_BYTES // len(texts))
-    return b"\n".join(t[:each] for t in texts)[:DICTIONARY_BYTES]
+    starts = (zlib.crc32(t) % (max(0, len(t) - each) + 1) for t in texts)
+    return b"\n".join(t[i:i + each] for t, i in zip(texts, starts))[:DICTIONARY_BYTES]
 
 
 def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:

@@ -70,6 +70,13 @@ def test_rare_and_much_copied_languages_are_learnt(documents):
     assert all(f"katze {i}".encode() in learnt["de"] for i in range(3))
 
 
+def test_a_shared_header_does_not_fill_the_dictionary(documents):
+    header = "all rights to this text are held by its first owner and nobody else " * 3
+    docs = [(i, header + " ".join(f"word{i}x{k}" for k in range(200))) for i in range(200)]
+    learnt = language.learn_dictionaries(documents(docs, dict.fromkeys(range(200), "en")))["en"]
+    assert learnt.count(b"rights") < 40 and len(set(learnt.split())) > 1000
+
+
 def test_language_of_odd_texts(documents):
     dictionaries = {"en": b"the cat and the dog " * 20, "de": b"der hund und die katze " * 20}
     docs = documents([(1, None), (2, "12 !?"), (3, "the dog and the cat and the dog"), (4, "die katze und der hund und die katze")])
