@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import cdc as C
 from ..sources.tables import TableStore, new_run_folder, read_table
@@ -231,6 +232,60 @@ def cdc_apply_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("current_state").select("tbl", "key_json", "op", "source_ts_ms", "value_json")
 
 
+# ---------------------------------------------------------------- audit log
+
+#: Messages of a key that one task orders at most, by offset.
+OFFSETS_PER_STEP = 100_000
+
+
+def with_row_before(changes: DataFrame) -> DataFrame:
+    """Add ``after``, the row's JSON that each message leaves (null after a delete), and ``before``, that of the key's last message.
+
+    Messages are ordered by partition and offset within steps of
+    ``OFFSETS_PER_STEP`` offsets. The first of a step looks back to the last of
+    the key's step before it, taken from one row a step, so a key with very
+    many messages is spread over many tasks.
+    """
+    gone = F.coalesce("deleted", F.lit(False)) | (F.coalesce("op", F.lit("")) == "d")
+    step = ["tbl", "key_norm", "partition", "step"]
+    rows = changes.withColumns({"after": F.when(~gone, F.col("value_json")), "step": F.floor(F.col("offset") / OFFSETS_PER_STEP)})
+    steps = rows.groupBy(*step).agg(F.max_by(F.struct("after"), "offset").alias("last")).withColumn(
+        "step_before", F.lag("last").over(Window.partitionBy("tbl", "key_norm").orderBy("partition", "step"))).drop("last")
+    within = F.lag(F.struct("after")).over(Window.partitionBy(*step).orderBy("offset"))
+    return rows.withColumn("within", within).join(steps, step).withColumn("before", F.coalesce("within", "step_before")["after"]).drop(
+        "within", "step_before", "step")
+
+
+def field_changes(changes: DataFrame) -> DataFrame:
+    """One row for each message and field whose value differs from the row before it (see ``with_row_before``).
+
+    Values are compared as parsed JSON; a missing row or field counts as null.
+    Strings are told as they are, other values as JSON text.
+    """
+    _allow_repeated_fields(changes)
+
+    def fields(text: str) -> Column:
+        parsed = F.try_variant_get(C.parse_object(text), "$", "map<string,variant>")
+        return F.coalesce(F.map_filter(parsed, lambda name, value: ~name.startswith("__")), F.create_map().cast("map<string,variant>"))
+
+    sides = with_row_before(changes).select("tbl", "partition", "offset", F.col("key_text").alias("key_json"), "op",
+                                            fields("before").alias("before"), fields("after").alias("after"))
+    value = lambda side: F.col(side)[F.col("column")]
+    as_json = lambda side: F.nullif(F.to_json(value(side)), F.lit("null"))
+    return (sides.withColumn("column", F.explode(F.array_union(F.map_keys("before"), F.map_keys("after"))))
+            .where(~as_json("before").eqNullSafe(as_json("after")))
+            .select("tbl", "partition", "offset", "column", "key_json", "op",
+                    F.try_variant_get(value("before"), "$", "string").alias("old_value"), F.try_variant_get(value("after"), "$", "string").alias("new_value")))
+
+
+def change_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a field in the captured tables, with its old and new value, kept as a table."""
+    changes = applicable_changes(read_table(spark, tables_dir, "cdc_messages"), expected_topics(spark))
+    store = TableStore(spark, new_run_folder(spark, "audit-log"))
+    store.write("audit_log", field_changes(changes), partition_by=("tbl",))
+    return store.read("audit_log").select("tbl", "partition", "offset", "column", "key_json", "op", "old_value", "new_value")
+
+
 # ---------------------------------------------------------------- publishing
 
 
