@@ -126,11 +126,17 @@ def _with_references(rows: DataFrame, spec: EntitySpec, known: dict[str, DataFra
     The referenced table is unique by id, so the left join never multiplies
     rows. Spark (with adaptive execution) broadcasts it only when its measured
     size is under the broadcast threshold; otherwise both sides shuffle on the id.
+    If the table has a column ``known_since``, only rows that landed then or
+    later can refer to the id.
     """
     for column, table in spec.references:
-        ids = known[table].select(F.col(BY_TABLE[table].key).alias(_flag("ref", column))).withColumn(
-            _flag("known", column), F.lit(True))
-        rows = rows.join(ids, rows[column] == ids[_flag("ref", column)], "left").drop(_flag("ref", column))
+        ref, since = _flag("ref", column), _flag("since", column)
+        ids = known[table]
+        start = F.col("known_since") if "known_since" in ids.columns else F.lit(None).cast("timestamp_ntz")
+        ids = ids.select(F.col(BY_TABLE[table].key).alias(ref), start.alias(since))
+        early = F.coalesce(F.col(since) > F.col("ingest_ts"), F.lit(False))
+        rows = (rows.join(ids, rows[column] == ids[ref], "left")
+                .withColumn(_flag("known", column), F.when(F.col(ref).isNotNull() & ~early, F.lit(True))).drop(ref, since))
     return rows
 
 
