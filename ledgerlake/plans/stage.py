@@ -253,7 +253,12 @@ def stage_outcomes(raw: DataFrame, spec: EntitySpec, known: dict[str, DataFrame]
     independent parts, each resolved on its own (for example one part per
     load); they are carried into the outcomes.
     """
-    rows = clean(raw, spec, within)
+    return outcomes_of(clean(raw, spec, within), spec, known, within)
+
+
+def outcomes_of(rows: DataFrame, spec: EntitySpec, known: dict[str, DataFrame] | None = None,
+                within: tuple[str, ...] = ()) -> DataFrame:
+    """As ``stage_outcomes``, for rows that ``clean`` has cleaned."""
     if spec.policy == MERGE_FIRST_NON_NULL:
         return _merge_first_non_null(rows, spec, within)
     if spec.policy == KEEP_FIRST:
@@ -268,6 +273,30 @@ def stage_outcomes(raw: DataFrame, spec: EntitySpec, known: dict[str, DataFrame]
     raise ValueError(f"unknown policy {spec.policy!r}")
 
 
+def condensed(rows: DataFrame, spec: EntitySpec, known: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The fewest cleaned rows that still give the table's rows when later ones join them.
+
+    That is one row for each key, or its distinct rows where exact repeats are removed first.
+    """
+    if spec.policy == DEDUPE_KEEP_LAST:
+        first = rows.groupBy(*spec.columns).agg(F.min(F.struct(*ARRIVAL, *flag_columns(spec))).alias("_first"))
+        return first.select(*spec.columns, "_first.*").select(*rows.columns)
+    whole = F.struct(*(c for c in rows.columns if c != spec.key))
+    if spec.policy == KEEP_FIRST:
+        one = rows.groupBy(spec.key).agg(F.min_by(whole, _arrival()).alias("_one"))
+    elif spec.policy == KEEP_LAST:
+        kinds = {"null_key", "required", "bad", "range", "length", "orphan"}
+        checked = _with_references(rows, spec, known or {}) if spec.references else rows
+        one = checked.where(F.size(rules_of(rule_checks(spec, kinds))) == 0).groupBy(spec.key).agg(F.max_by(whole, _arrival()).alias("_one"))
+    else:
+        present = lambda c: F.min_by(F.col(c), F.when(F.col(c).isNotNull(), _arrival())).alias(c)
+        readable = rows.where(F.size(rules_of(rule_checks(spec, {"bad"}))) == 0)
+        return readable.groupBy(spec.key).agg(
+            F.min(_arrival()).alias("_first"), *(present(c) for c in spec.columns if c != spec.key), *(F.max(c).alias(c) for c in flag_columns(spec))
+        ).select("*", "_first.*").select(*rows.columns)
+    return one.select(spec.key, "_one.*").select(*rows.columns)
+
+
 def published_rows(outcomes: DataFrame, spec: EntitySpec, within: tuple[str, ...] = ()) -> DataFrame:
     """The resolved rows, in the typed table's columns and types."""
     return outcomes.where(F.col("outcome") == PUBLISHED).select(

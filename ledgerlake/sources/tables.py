@@ -82,6 +82,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def children(self, folder: str) -> list[str]:
+        """Names of the folders in a folder."""
+        return self._files.children(folder)
+
     def versions(self, name: str) -> dict[int, str]:
         """Committed versions of a table: number -> folder."""
         found: dict[int, str] = {}

@@ -81,7 +81,7 @@ def test_a_customer_who_becomes_invalid_leaves_the_streamed_table(spark, tmp_pat
         jobs.run(jobs.stage_stream(spark, rows, E.CUSTOMERS, store, f"{tmp_path}/checkpoint", capture=True))
     everything = spark.read.schema(first.schema).parquet(f"{tmp_path}/in/*")
     want = publish(staging(spark), E.CUSTOMERS, everything)
-    got = store.read("customers")
+    got = jobs.staged_table(store, E.CUSTOMERS).read()
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     assert [r.customer_id for r in got.collect()] == ["C-2"]
     state = {}
