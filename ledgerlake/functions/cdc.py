@@ -7,6 +7,8 @@ and ``__deleted``, serialised as JSON without a schema wrapper.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,14 +70,26 @@ def canonical_json(obj: Column) -> Column:
 
 
 def base64_decimal(c: Column | str, scale: int) -> Column:
-    """Decode base64 of a big-endian two's-complement unscaled integer (up to 8 bytes)."""
+    """Decode base64 of a big-endian two's-complement unscaled integer, as ``decimal(38, scale)``.
+
+    Up to 16 bytes are read, in two halves of 64 bits. Null for text that is no
+    such integer and for values of more than 38 digits (see ``decimal_overflows``).
+    """
     raw = F.try_to_binary(col_of(c), F.lit("base64"))
     digits = F.hex(raw)
     negative = F.conv(F.substring(digits, 1, 1), 16, 10).cast("int") >= 8
-    padded = F.lpad(digits, 16, F.when(negative, F.lit("F")).otherwise(F.lit("0")))
-    unscaled = F.conv(padded, 16, -10).cast("decimal(20,0)")
-    value = (unscaled / F.lit(10 ** scale)).cast(f"decimal(38,{scale})")
-    return F.when((F.octet_length(raw) >= 1) & (F.octet_length(raw) <= 8), value)
+    padded = F.lpad(digits, 32, F.when(negative, F.lit("F")).otherwise(F.lit("0")))
+    high = F.conv(F.substring(padded, 1, 16), 16, -10).cast("decimal(20,0)")
+    low = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(20,0)")
+    unscaled = F.try_add(F.try_multiply(high, F.lit(Decimal(2**64))), low)
+    value = F.try_multiply(unscaled, F.lit(Decimal(1).scaleb(-scale))).try_cast(f"decimal(38,{scale})")
+    return F.when(F.octet_length(raw).between(1, 16), value)
+
+
+def decimal_overflows(c: Column | str, scale: int) -> Column:
+    """Base64 of an integer that ``base64_decimal`` cannot hold."""
+    raw = F.try_to_binary(col_of(c), F.lit("base64"))
+    return F.coalesce((F.octet_length(raw) >= 1) & base64_decimal(c, scale).isNull(), F.lit(False))
 
 
 #: Epoch milliseconds of the years 1 to 9999.

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import cdc as C
+from ..sources import topics
 from ..sources.tables import TableStore, new_run_folder, read_table
 from .entities import ALERT_COLUMNS, ENTITIES, EntitySpec
-from .staging_jobs import Staging, new_staging, stage_tables
+from .stage import clean, outcomes_of, published_rows
+from .staging_jobs import new_staging, stage_tables
 
 MID_YEAR = "2025-07-01 00:00:00"
 RECORD, TOMBSTONE, INVALID = "record", "tombstone", "invalid"
@@ -339,33 +341,55 @@ def change_events(old: DataFrame, new: DataFrame, spec: EntitySpec) -> DataFrame
     )
 
 
-def _two_versions(spark: SparkSession, tables_dir: str, cutoff: str) -> tuple[Staging, Staging]:
-    old = stage_tables(spark, tables_dir, new_staging(spark, "capture-old"), landed_before=cutoff)
-    new = stage_tables(spark, tables_dir, new_staging(spark, "capture-new"))
+def two_versions(spark: SparkSession, tables_dir: str, cutoff: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The nine staged tables over the rows that landed before ``cutoff``, and over all rows. Each feed is cleaned once."""
+    store = TableStore(spark, new_run_folder(spark, "two-versions"))
+
+    def saved(name: str, df: DataFrame) -> DataFrame:
+        store.write(name, df)
+        return store.read(name)
+
+    old: dict[str, DataFrame] = {}
+    new: dict[str, DataFrame] = {}
+    for spec in ENTITIES:
+        rows = saved(f"{spec.table}_clean", clean(read_table(spark, tables_dir, spec.raw_table), spec))
+        early = rows.where(F.col("ingest_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+        for name, tables, part in (("old", old, early), ("new", new, rows)):
+            tables[spec.table] = saved(f"{spec.table}_{name}", published_rows(outcomes_of(part, spec, tables), spec))
     return old, new
 
 
+def published(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
+    """Publish events (topic, key_json, value_json) to their topics, one batch after the other, and read the topics back.
+
+    Besides these columns the result has ``op`` and ``phase``, the number of the batch.
+    """
+    bus = TableStore(spark, new_run_folder(spark, "topics"))
+    for number, events in enumerate(batches):
+        topics.publish(bus, events.select("topic", "key_json", "value_json"), number)
+    return _union_all([bus.read(topics.MESSAGES, number).select(
+        "topic", F.col("key").cast("string").alias("key_json"), F.lit(number).alias("phase"),
+        F.get_json_object(F.col("value").cast("string"), "$.__op").alias("op"), F.col("value").cast("string").alias("value_json"))
+        for number in range(len(batches))])
+
+
 def cdc_snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of the staged tables and of the alerts table once, as a flat JSON read event."""
+    """Every row of the staged tables and of the alerts table once, as a flat JSON read event on its table's topic."""
     staging = stage_tables(spark, tables_dir, new_staging(spark, "snapshot"))
     frames = [snapshot_events(staging.table(spec.table), spec) for spec in ENTITIES]
     frames.append(alert_snapshot_events(read_table(spark, tables_dir, "alerts")))
-    return _union_all(frames)
+    return published(spark, [_union_all(frames)]).select("topic", "key_json", "value_json")
 
 
 def cdc_change_publish(spark: SparkSession, tables_dir: str, cutoff: str = MID_YEAR) -> DataFrame:
-    """Create, update and delete events between the staged tables at ``cutoff`` and now."""
-    old, new = _two_versions(spark, tables_dir, cutoff)
-    return _union_all([change_events(old.table(s.table), new.table(s.table), s) for s in ENTITIES])
+    """Create, update and delete events between the staged tables at ``cutoff`` and now, on one topic per table."""
+    old, new = two_versions(spark, tables_dir, cutoff)
+    events = _union_all([change_events(old[s.table], new[s.table], s) for s in ENTITIES])
+    return published(spark, [events]).select("topic", "key_json", "op", "value_json")
 
 
 def cdc_initial_capture(spark: SparkSession, tables_dir: str, cutoff: str = MID_YEAR) -> DataFrame:
-    """A snapshot of the staged tables at ``cutoff`` (phase 0), then every change since (phase 1)."""
-    old, new = _two_versions(spark, tables_dir, cutoff)
-    frames = []
-    for spec in ENTITIES:
-        snap = snapshot_events(old.table(spec.table), spec)
-        frames.append(snap.select("topic", "key_json", F.lit(0).alias("phase"), F.lit("r").alias("op"), "value_json"))
-        chg = change_events(old.table(spec.table), new.table(spec.table), spec)
-        frames.append(chg.select("topic", "key_json", F.lit(1).alias("phase"), "op", "value_json"))
-    return _union_all(frames)
+    """A snapshot of the staged tables at ``cutoff`` (phase 0), then every change since (phase 1), on one topic per table."""
+    old, new = two_versions(spark, tables_dir, cutoff)
+    return published(spark, [_union_all([snapshot_events(old[s.table], s) for s in ENTITIES]),
+                             _union_all([change_events(old[s.table], new[s.table], s) for s in ENTITIES])])

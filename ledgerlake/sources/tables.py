@@ -64,6 +64,13 @@ class _Files:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+    def move(self, path: str, to: str) -> None:
+        fs, target = self._fs(to)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(self._fs(path)[1], target):
+            raise OSError(f"could not move {path} to {to}")
+
+
 def qualified_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     """Each path with its file system, encoded as in the ``_metadata.file_path`` of rows read from it."""
     files = _Files(spark)
@@ -129,11 +136,13 @@ class TableStore:
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)
 
     def write(self, name: str, df: DataFrame, version: int | None = None,
-              partition_by: tuple[str, ...] = ()) -> int:
+              partition_by: tuple[str, ...] = (), at_once: bool = False) -> int:
         """Commit ``df`` as a version of the table and return its number.
 
         Without ``version`` the next number is used. With ``version``, a
         version that is already committed is left as it is (idempotent replay).
+        With ``at_once`` the version is written elsewhere and its whole folder
+        then moved into place, for streams, which take every file they see.
         """
         existing = self.versions(name)
         if version is None:
@@ -146,7 +155,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
             data = [f for f in df.schema if f.name not in partition_by]
             self._schemas[folder] = StructType(data + [df.schema[c] for c in partition_by])
-        writer.parquet(folder)
+        if at_once:
+            written = f"{self.root}/{name}_unfinished/{uuid.uuid4().hex}"
+            writer.parquet(written)
+            self._files.move(written, folder)
+        else:
+            writer.parquet(folder)
         return version
 
     def ensure(self, name: str, schema: StructType) -> None:

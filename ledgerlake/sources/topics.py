@@ -27,7 +27,8 @@ def publish(store: TableStore, messages: DataFrame, batch: int, partitions: int
     Messages of one key that must keep their order belong in different
     batches. Rows are numbered in ranges that many tasks sort, so a topic with
     most messages needs no task of its own; the table of ranges that is
-    broadcast has about one row per task.
+    broadcast has about one row per task. A write that fails leaves nothing
+    that a subscriber would see.
     """
     if batch in store.versions(MESSAGES):
         return
@@ -43,7 +44,8 @@ def publish(store: TableStore, messages: DataFrame, batch: int, partitions: int
         "before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(next_offsets(store), ["topic", "partition"], "left")
     offset = F.coalesce("next", F.lit(0)) + F.col("before") + F.col("id") - F.col("first")
     store.write(MESSAGES, rows.join(F.broadcast(ranges), ["topic", "partition", "task"]).select(
-        "key", "value", "topic", "partition", offset.alias("offset"), F.current_timestamp().cast("timestamp_ntz").alias("timestamp")), version=batch)
+        "key", "value", "topic", "partition", offset.alias("offset"), F.current_timestamp().cast("timestamp_ntz").alias("timestamp")),
+                version=batch, at_once=True)
 
 
 def subscribe(store: TableStore, topics: list[str], consumer: str, starting: str = EARLIEST, max_files: int = 1000) -> DataFrame:

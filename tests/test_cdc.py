@@ -1,7 +1,8 @@
 """Change-message encodings and a publish-then-decode round trip on made-up rows."""
 
+import base64
 import datetime as dt
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,17 @@ def test_base64_decimal_and_epoch(spark):
     assert ms.select(C.epoch_millis_to_timestamp("ms")).collect()[0][0] == dt.datetime(2025, 7, 18, 19, 6, 49)
 
 
+def test_wide_base64_decimals(spark):
+    values = [0, 1, -1, 2**63 - 1, 2**63, -2**63, -2**63 - 1, 2**64, -2**64, 10**25 + 7, -(10**35), 10**36 - 1, -(10**36) + 1, 10**38, 2**127 - 1, 2**200, -2**127]
+    encoded = lambda v: base64.b64encode(v.to_bytes((v if v >= 0 else ~v).bit_length() // 8 + 1, "big", signed=True)).decode()
+    df = spark.createDataFrame([(i, encoded(v)) for i, v in enumerate(values)] + [(99, "not base64!"), (100, None), (101, "")], "i int, v string")
+    found = {r.i: (r.d, r.o) for r in df.select("i", C.base64_decimal("v", 2).alias("d"), C.decimal_overflows("v", 2).alias("o")).collect()}
+    with localcontext() as exact:
+        exact.prec = 60
+        want = {i: (Decimal(v).scaleb(-2), False) if abs(v) < 10**38 else (None, True) for i, v in enumerate(values)}
+    assert found == want | {i: (None, False) for i in (99, 100, 101)}
+
+
 def test_strict_json_object(spark):
     texts = ['{"a":1}', ' {"a":1}  ', '{"a":1} x', '{"a":1', '[1]', '5', '{"a":1}, {"b":2}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")

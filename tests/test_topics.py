@@ -1,5 +1,8 @@
 """Publishing to change topics and following them. The messages are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlake.sources import topics
 from ledgerlake.sources.tables import TableStore
 
@@ -30,3 +33,18 @@ def test_topics_are_followed_from_the_earliest_or_the_latest_message(spark, tmp_
         homes.setdefault((r.topic, bytes(r.key)), set()).add(r.partition)
     assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
     assert all(len(home) == 1 for home in homes.values())
+
+
+def test_a_failed_publish_is_never_delivered(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "bus"))
+    good = _messages(spark, range(20))
+    half = good.repartition(4).withColumn("value_json", F.when(F.col("value_json") == '{"N":7}', F.raise_error(F.lit("made-up failure"))).otherwise(F.col("value_json")))
+    topics.publish(store, _messages(spark, range(20, 30)), 0)
+    with pytest.raises(Exception, match="made-up failure"):
+        topics.publish(store, half, 1)
+    assert _follow(store, tmp_path, "reader", topics.EARLIEST) == [(t, i) for t in "ab" for i in range(20, 30)]
+    # A write stopped before its commit has left files behind, but not where subscribers look.
+    good.selectExpr("encode(key_json, 'UTF-8') key", "encode(value_json, 'UTF-8') value", "topic", "0 partition", "0L offset", "current_timestamp()::timestamp_ntz timestamp"
+                    ).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.root}/{topics.MESSAGES}_unfinished/stopped")
+    topics.publish(store, good, 1)
+    assert _follow(store, tmp_path, "reader", topics.EARLIEST) == [(t, i) for t in "ab" for i in range(30)]
