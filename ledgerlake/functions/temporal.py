@@ -1,12 +1,10 @@
 """Parse dates and times written in many layouts.
 
-Each accepted layout is a regular expression over the stripped text plus the
-role of each capture group. Layouts are tried in order and the first that
-reads the whole text as a real calendar date (and a real time of day) wins;
-``try_make_timestamp_ntz`` rejects impossible dates such as 2025-02-30.
-Everything is built from native expressions (``rlike``, ``regexp_extract``,
-``coalesce``), evaluated lazily so that later layouts are only tried when
-earlier ones fail.
+Each accepted layout is a regular expression plus the role of each capture
+group. No text fits two of them, so all are matched at once: one replacement
+lays the groups out by role, whatever the layout, and the time is made from
+those parts once. ``try_make_timestamp_ntz`` rejects impossible dates such as
+2025-02-30. Everything is built from native expressions.
 """
 
 from __future__ import annotations
@@ -28,54 +26,55 @@ MONTHS = (
 EPOCH = "1970-01-01 00:00:00"
 
 _TIME = r"(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?"
-_TIME_ROLES = ("H", "m", "s")
 _OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
+# Parts of a time. "first" and "second" are month and day, or day and month if the first is no month.
+ROLES = ("year", "month", "day", "first", "second", "name", "hour", "minute", "second_of", "offset")
+# Stands between the parts; no character, so no text has it.
+_BETWEEN = "\uffff"
 
 
 @dataclass(frozen=True)
 class Layout:
     """One accepted way of writing a date or time."""
 
-    name: str
     pattern: str
     roles: tuple[str, ...]
 
 
-def _iso(with_fraction: bool) -> Layout:
+def layouts(with_fraction: bool) -> tuple[Layout, ...]:
+    """The accepted layouts; ``with_fraction`` allows fractions of a second in the first."""
     fraction = r"(?:\.\d*)?" if with_fraction else ""
-    return Layout(
-        "y-M-d[ H:m[:s" + ("[.f]" if with_fraction else "") + "]][offset]",
-        r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})" + fraction + r")?" + _OFFSET + r"?)?$",
-        ("y", "M", "d", "H", "m", "s", "offset"),
+    iso_time = r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})" + fraction + r")?" + _OFFSET + r"?)?"
+    time = ("hour", "minute", "second_of")
+    return (
+        Layout(r"(\d{4})-(\d{1,2})-(\d{1,2})" + iso_time, ("year", "month", "day", *time, "offset")),
+        Layout(r"(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME, ("year", "month", "day", *time)),
+        Layout(r"(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME, ("first", "second", "year", *time)),
+        Layout(r"(\d{1,2})-(\d{1,2})-(\d{4})" + _TIME, ("first", "second", "year", *time)),
+        Layout(r"(\d{1,2})-([A-Za-z]{3})-(\d{4})" + _TIME, ("day", "name", "year", *time)),
+        Layout(r"([A-Za-z]+) (\d{1,2}), (\d{4})", ("name", "day", "year")),
+        Layout(r"(\d{4})(\d{2})(\d{2})", ("year", "month", "day")),
     )
 
 
-def _numeric(name: str, sep: str, roles: tuple[str, str, str]) -> Layout:
-    widths = {"y": r"(\d{4})", "M": r"(\d{1,2})", "d": r"(\d{1,2})"}
-    body = sep.join(widths[r] for r in roles)
-    return Layout(name, "^" + body + _TIME + "$", roles + _TIME_ROLES)
+def _parts(s: Column, with_fraction: bool) -> Column:
+    """The text's parts in the order of ``ROLES``, absent ones empty; a single one if no layout fits."""
+    known = layouts(with_fraction)
+    roles = [role for layout in known for role in layout.roles]
+    groups = ["".join(f"${{g{i}}}" for i, r in enumerate(roles) if r == role) for role in ROLES]
+    return F.split(F.regexp_replace(s, _numbered("^(?:" + "|".join(layout.pattern for layout in known) + ")$"), _BETWEEN.join(groups)), _BETWEEN)
 
 
-def layouts(with_fraction: bool) -> tuple[Layout, ...]:
-    """The accepted layouts in the order they are tried."""
-    return (
-        _iso(with_fraction),
-        _numeric("y/M/d", "/", ("y", "M", "d")),
-        _numeric("M/d/y", "/", ("M", "d", "y")),
-        _numeric("d/M/y", "/", ("d", "M", "y")),
-        _numeric("M-d-y", "-", ("M", "d", "y")),
-        _numeric("d-M-y", "-", ("d", "M", "y")),
-        Layout("d-MMM-y", r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})" + _TIME + "$", ("d", "Mon", "y") + _TIME_ROLES),
-        Layout("MMM d, y", r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$", ("Mon", "d", "y")),
-        Layout("MMMM d, y", r"^([A-Za-z]+) (\d{1,2}), (\d{4})$", ("Month", "d", "y")),
-        Layout("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", ("y", "M", "d")),
-    )
+def _numbered(pattern: str) -> str:
+    """The pattern with its plain groups named g0, g1 and so on."""
+    pieces = pattern.replace("(?", "\0").split("(")
+    return (pieces[0] + "".join(f"(?<g{i}>{piece}" for i, piece in enumerate(pieces[1:]))).replace("\0", "(?")
 
 
-def _month_number(name: Column, abbreviated: bool) -> Column:
-    names = [m[:3] for m in MONTHS] if abbreviated else list(MONTHS)
-    pos = F.array_position(F.array(*[F.lit(n) for n in names]), F.lower(name))
-    return F.when(pos > 0, pos.cast("int"))
+def _month_number(name: Column) -> Column:
+    names = [m[:3] for m in MONTHS] + list(MONTHS)
+    place = F.array_position(F.array(*map(F.lit, names)), F.lower(name))
+    return F.when(place > 0, (place - 1) % 12 + 1).cast("int")
 
 
 def _offset_minutes(text: Column) -> Column:
@@ -87,36 +86,26 @@ def _offset_minutes(text: Column) -> Column:
     return F.when(text == "Z", F.lit(0)).otherwise(sign * (hours * 60 + minutes))
 
 
-def _read_layout(s: Column, layout: Layout, apply_offset: bool) -> Column:
-    group = {role: F.regexp_extract(s, layout.pattern, i + 1) for i, role in enumerate(layout.roles)}
-
-    def number(role: str, default: int | None = None) -> Column:
-        if role not in group:
-            return F.lit(default)
-        value = F.nullif(group[role], F.lit("")).cast("int")
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    if "Mon" in group:
-        month = _month_number(group["Mon"], abbreviated=True)
-    elif "Month" in group:
-        month = _month_number(group["Month"], abbreviated=False)
-    else:
-        month = number("M")
-    year, day = number("y"), number("d")
-    hour, minute, second = number("H", 0), number("m", 0), number("s", 0)
-    stamp = F.call_function("try_make_timestamp_ntz", year, month, day, hour, minute, second)
-    valid = (year >= 1) & (second < 60)
-    if apply_offset and "offset" in group:
-        off = group["offset"]
-        stamp = F.when(off == "", stamp).otherwise(F.timestamp_add("MINUTE", -_offset_minutes(off), stamp))
-    return F.when(s.rlike(layout.pattern) & valid, stamp)
+def _made(parts: Column, apply_offset: bool) -> Column:
+    """The time that the parts give; null for an impossible one."""
+    text = {role: parts[i] for i, role in enumerate(ROLES)}
+    number = lambda role: text[role].try_cast("int")
+    part = lambda role: F.coalesce(number(role), F.lit(0))
+    month_first = number("first") <= 12
+    month = (F.when(text["month"] != "", number("month")).when(text["name"] != "", _month_number(text["name"]))
+             .when(month_first, number("first")).otherwise(number("second")))
+    day = F.when(text["day"] != "", number("day")).when(month_first, number("second")).otherwise(number("first"))
+    stamp = F.call_function("try_make_timestamp_ntz", number("year"), month, day, part("hour"), part("minute"), part("second_of"))
+    if apply_offset:
+        stamp = F.when(text["offset"] == "", stamp).otherwise(F.timestamp_add("MINUTE", -_offset_minutes(text["offset"]), stamp))
+    return F.when((F.size(parts) == len(ROLES)) & (number("year") >= 1) & (part("second_of") < 60), stamp)
 
 
 def _parse(c: Column | str, with_fraction: bool, apply_offset: bool) -> Column:
     c = col_of(c)
-    s = strip(c)
-    parsed = F.coalesce(*[_read_layout(s, lay, apply_offset) for lay in layouts(with_fraction)])
-    return F.when(c.isNull() | is_null_marker(c) | (F.length(s) == 0), F.lit(None)).otherwise(parsed)
+    # Inside a lambda the parts are taken from the text only once.
+    parsed = F.transform(F.array(_parts(strip(c), with_fraction)), lambda parts: _made(parts, apply_offset))[0]
+    return F.when(~c.isNull() & ~is_null_marker(c), parsed)
 
 
 def parse_date(c: Column | str) -> Column:
