@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import read_table
 
-#: Comments, declarations, elements whose content is no markup, and tags with their quoted attributes.
+#: Comments, declarations, elements whose content is no markup, and tags with their attributes. A quote counts only after "=".
+_ATTRIBUTES = r"(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])" + _ATTRIBUTES + r"(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)(" + _ATTRIBUTES + r")(?:>|\Z)", re.S | re.I)
 #: Tags inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -32,7 +34,11 @@ ASIDE_WORDS = frozenset(
     "widget toolbar copyright legal disclaimer skip".split())
 #: Words before these tell of the state of a layout (has-sidebar, no-comments), not of what an element holds.
 STATE_WORDS = frozenset("has have no not with without hide hides show shows".split())
+#: Words that as a part of a longer name (legal-news) may tell of a topic or a layout instead.
+TOPIC_WORDS = frozenset("ad alert banner copyright disclaimer form header legal notice notices promotion related search share side skip social subscription".split())
 MAIN_TAGS = frozenset(("article", "main"))
+#: Plain words that side matter must hold to be taken for the main text of a page that has next to none elsewhere, and how many times those elsewhere.
+LEAST_WORDS, MANY_TIMES = 20, 10
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Labelled blocks, made up from typical pages. Columns: words, share of words in links, the same two of the block before
@@ -110,6 +116,19 @@ LABELLED = """
  7 0.00 45 0.00 50 0.00 1 0 1 0
 18 0.20 60 0.00 35 0.00 1 1 0 0
 60 0.70  5 1.00  8 1.00 0 0 0 0
+ 3 0.00  0 0.00  8 0.00 0 0 1 1
+ 2 0.00  4 1.00  7 0.00 0 0 1 1
+ 4 0.00  2 1.00 12 0.00 0 0 1 1
+ 8 0.00  3 0.00  9 0.00 0 0 0 1
+ 9 0.00  8 0.00  0 0.00 0 0 0 1
+ 6 0.00  4 0.00  5 0.00 0 0 0 1
+ 7 0.00  6 0.00  0 0.00 0 0 0 1
+12 0.00  9 0.00  4 1.00 0 0 0 1
+11 0.00  2 0.00 10 0.00 0 0 0 1
+ 1 0.00 40 0.00 35 0.00 0 0 0 1
+ 1 0.00 25 0.00  1 0.00 0 0 0 1
+ 1 0.00  1 0.00 40 0.00 0 0 0 1
+ 2 0.00 60 0.00 20 0.00 0 0 0 1
 """
 FEATURES = 9
 
@@ -148,19 +167,60 @@ def _may_wrap(tag: str, attributes: str) -> bool:
     return (tag == "form" or tag not in ASIDE_TAGS) and ASIDE_ROLES.isdisjoint(roles)
 
 
+def _may_hold_text(tag: str, attributes: str) -> bool:
+    """Whether it can be that even if no article or main element lies in it: all that speaks against it is a form or a part of a name."""
+    names = [n for name, *values in ATTRIBUTE.findall(attributes) if name.lower() != "role" for n in "".join(values).lower().split()]
+    parts = [re.split(r"[^a-z]+", n) for n in names]
+    return _may_wrap(tag, attributes) and all(ASIDE_WORDS.isdisjoint(found) or (len(found) > 1 and TOPIC_WORDS.issuperset(ASIDE_WORDS & set(found)))
+                                              or not STATE_WORDS.isdisjoint(found) for found in parts)
+
+
+@dataclass
+class Aside:
+    """An element of side matter: the number of the one around it, and whether it can be a layout."""
+
+    around: int
+    depth: int
+    wraps: bool
+    holds: bool
+
+
+def _layout(asides: list[Aside], found: list[Block], within: list[int]) -> set[int]:
+    """Elements of side matter that hold the main text of a page without article or main: from outside in, those with nearly all plain words."""
+    own, inner = [0.0] * (len(asides) + 1), [[] for _ in range(len(asides) + 1)]  # the last entry is the page
+    for block, i in zip(found, within):
+        own[i] += block.words * (1 - block.links)
+    total = own[:]
+    for i in reversed(range(len(asides))):
+        total[asides[i].around] += total[i]
+        if asides[i].holds:
+            inner[asides[i].around].append(i)
+    at, layout, seen = -1, set(), own[-1]
+    while inner[at]:
+        at = max(inner[at], key=total.__getitem__)
+        if total[at] < LEAST_WORDS or total[at] <= MANY_TIMES * seen:
+            break
+        layout.add(at)
+        seen += own[at]
+    return layout
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Tags left open end with the element around them.
 
-    Elements that look like side matter by their class, but hold the article
-    or main element that lies in the fewest of them, are layout, not side matter.
+    Elements that look like side matter by their class, or that were never
+    closed, but hold the article or main element that lies in the fewest of
+    them, are layout, not side matter. Without such an element, those are that
+    hold nearly all the text.
     """
     found: list[Block] = []
-    within: list[tuple[int, ...]] = []  # for each block, where the elements of side matter around it begin
-    stack: list[tuple[str, bool]] = []
+    within: list[int] = []  # for each block, the innermost element of side matter around it; -1 for none
+    asides: list[Aside] = []
+    stack: list[tuple[str, int]] = []
+    places: dict[str, list[int]] = {}  # where each tag is on the stack
+    solid: list[int] = []  # where tags are that are not inline
     text: list[str] = []
-    aside: list[int] = []
-    wrappers: set[int] = set()
-    layout: tuple[int, ...] | None = None
+    aside, article = -1, None
     linked = main = heading = 0
     linked_words = 0
 
@@ -169,16 +229,22 @@ def blocks(page: str) -> list[Block]:
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
             n = whole.count(" ") + 1
-            found.append(Block(whole, n, min(1.0, linked_words / n), bool(aside), main > 0, heading > 0))
-            within.append(tuple(aside))
+            found.append(Block(whole, n, min(1.0, linked_words / n), aside >= 0, main > 0, heading > 0))
+            within.append(aside)
         text.clear()
         linked_words = 0
 
-    def leave(tag: str, apart: bool) -> None:
-        nonlocal linked, main, heading
+    def leave(closed: bool) -> None:
+        nonlocal linked, main, heading, aside
+        tag, number = stack.pop()
+        places[tag].pop()
+        if tag not in INLINE:
+            solid.pop()
         linked -= tag == "a"
-        if apart:
-            aside.pop()
+        if number >= 0:
+            aside = asides[number].around
+            if not closed:
+                asides[number].wraps = asides[number].holds = True
         main -= tag in MAIN_TAGS
         heading -= tag[:1] == "h" and tag[1:].isdigit()
 
@@ -197,29 +263,47 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             text.append(" ")
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
-                while len(stack) > depth:
-                    leave(*stack.pop())
+            if places.get(tag) and (tag not in INLINE or not solid or solid[-1] < places[tag][-1]):
+                depth = places[tag][-1]
+                while len(stack) > depth + 1:
+                    leave(False)
+                leave(True)
         elif tag not in VOID and not m[4].endswith("/"):
             if stack and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1][0] == tag:
-                leave(*stack.pop())
-            apart = _is_aside(tag, m[4])
-            stack.append((tag, apart))
+                leave(True)
+            number = -1
+            if _is_aside(tag, m[4]):
+                number = len(asides)
+                asides.append(Aside(aside, asides[aside].depth + 1 if aside >= 0 else 1, _may_wrap(tag, m[4]), _may_hold_text(tag, m[4])))
+                aside = number
+            places.setdefault(tag, []).append(len(stack))
+            if tag not in INLINE:
+                solid.append(len(stack))
+            stack.append((tag, number))
             linked += tag == "a"
-            if apart:
-                aside.append(at)
-                if _may_wrap(tag, m[4]):
-                    wrappers.add(at)
-            if tag in MAIN_TAGS and (layout is None or len(aside) < len(layout)):
-                layout = tuple(aside)
+            if tag in MAIN_TAGS and (article is None or (aside >= 0 and asides[aside].depth) < (article >= 0 and asides[article].depth)):
+                article = aside
             main += tag in MAIN_TAGS
             heading += tag[:1] == "h" and tag[1:].isdigit()
     text.append(page[at:])
     close()
-    if layout and wrappers.issuperset(layout):
-        for block, around in zip(found, within):
-            block.aside = not set(around).issubset(layout)
+    while stack:
+        leave(False)
+
+    layout: set[int] = set()
+    if article is None:
+        layout = _layout(asides, found, within)
+    else:
+        while article >= 0:
+            layout.add(article)
+            article = asides[article].around
+        if not all(asides[i].wraps for i in layout):
+            layout = set()
+    apart = [False] * (len(asides) + 1)
+    for i, element in enumerate(asides):
+        apart[i] = i not in layout or apart[element.around]
+    for block, i in zip(found, within):
+        block.aside = apart[i]
     return found
 
 

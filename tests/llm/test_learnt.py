@@ -1,6 +1,7 @@
 """Operators that learn from labels, page texts, token totals and the pipeline, on made-up rows and by held-out accuracy."""
 
 import os
+import time
 
 import pytest
 import tiktoken
@@ -149,3 +150,40 @@ def test_pipeline_packs_what_the_stages_keep(spark, sf001):
     found = corpus_pipeline.run(spark, sf001).groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("tokens")).collect()
     assert {r.doc_id for r in found} < docs and len(found) > 0.7 * len(docs)
     assert all(r.n == r.tokens for r in found)
+
+
+def test_two_labels_of_one_language_cost_no_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    half = docs.withColumn("lang", F.when((F.col("lang") == "en") & (F.col("doc_id") % 2 == 0), "eng").otherwise(F.col("lang")))
+    same = language.languages_of(language.learn_dictionaries(half))
+    assert same["en"] == same["eng"] and len(set(same.values())) == docs.select("lang").dropna().distinct().count()
+    assert language.keep_known(half).count() >= language.keep_known(docs).count()
+
+
+LONG = "The first words of a long story about the sea and those who live by it. " * 3
+MENU = '<nav><a href="/">Home</a> <a href="/n">News</a></nav>'
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"{MENU}<h1>A small story</h1><p>It rained all day in the town.</p><p>Nobody went out until the evening came.</p><footer>About us</footer>",
+     ["A small story", "It rained all day in the town.", "Nobody went out until the evening came."]),
+    (f"<p>{LONG}</p><p>Yes.</p><p>No.</p><p>{LONG}</p>", [LONG, "Yes.", "No.", LONG]),
+    (f'<form id="form1">{MENU}<p>{LONG}</p><p>{LONG}</p></form>', [LONG, LONG]),
+    (f'{MENU}<div class="legal-news"><p>{LONG}</p><p>{LONG}</p></div>', [LONG, LONG]),
+    (f'<article><p>{LONG}</p><svg class="i"/><p>{LONG}</p><svg-icon></svg-icon><p>Last</p></article>', [LONG, LONG, "Last"]),
+    (f"<title-bar></title-bar><article><p>{LONG}</p></article>", [LONG]),
+    (f'<article><p>See <a href="x"">it</a> and <img alt=Don\'t> more</p><p>{LONG}</p></article>', ["See it and more", LONG]),
+    (f'<nav><a href="/">Home</a><article><p>{LONG}</p></article>', [LONG]),
+    (f'<div><nav><a href="/">Home</a></div><p>{LONG}</p><p>{LONG}</p>', [LONG, LONG]),
+    (f'<p>{LONG}</p><div class="comments-list"><p>{LONG * 20}</p></div>', [LONG]),
+    ("<form><p>Your name</p><p>Your mail</p></form>", [""]),
+], ids=["short", "short lines", "form", "topic in a class", "closed svg", "title-bar", "stray quotes", "open nav", "open nav, no article", "comments", "only a form"])
+def test_main_text_of_unusual_pages(page, want):
+    assert html_text.main_text(page, html_text.train()) == "\n\n".join(t.strip() for t in want)
+
+
+@pytest.mark.parametrize("tags", ["<div>" * 20_000 + "</b>" * 20_000, "<b>" + "<div>" * 20_000 + "</b>" * 20_000, "<nav>x" * 20_000, '<a href="x' * 20_000])
+def test_many_nested_tags_take_little_time(tags):
+    begin = time.process_time()
+    html_text.main_text(tags, html_text.train())
+    assert time.process_time() - begin < 3
