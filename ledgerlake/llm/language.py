@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -22,6 +22,8 @@ LEAST_TEXTS = 2
 PIECE_BYTES = 1_024
 #: A relative saving below this is too narrow to trust.
 NARROW = 0.004
+#: Labels whose samples compress each other nearly as well as themselves (en, eng) name one language; other languages add a sixth or more.
+ALIKE = 0.05
 UNKNOWN = "und"
 
 
@@ -58,31 +60,53 @@ def _fitted(texts: list[bytes]) -> bytes:
     return b"\n".join(t[i:i + each] for t, i in zip(texts, starts))[:DICTIONARY_BYTES]
 
 
-def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """A struct of the best language and its ``score``, 1 minus the best compressed size over the next best.
+def _packer(dictionary: bytes) -> Callable[[bytes], bytes]:
+    settings = zstandard.ZstdCompressionParameters.from_level(6, dict_size=len(dictionary), min_match=3)
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
+
+
+def _pieces(raw: bytes) -> list[bytes]:
+    return [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
+
+
+def languages_of(dictionaries: dict[str, bytes]) -> dict[str, str]:
+    """For each label the first one that names the same language.
+
+    The second half of each dictionary is compressed with the first half of its own and of the others.
+    """
+    halves = {k: (_packer(v[:len(v) // 2]), _pieces(v[len(v) // 2:])) for k, v in dictionaries.items()}
+    size = lambda text, by: sum(len(halves[by][0](piece)) for piece in halves[text][1])
+    same: dict[str, str] = {}
+    for k in dictionaries:
+        alike = lambda other: size(k, other) <= (1 + ALIKE) * size(k, k) and size(other, k) <= (1 + ALIKE) * size(other, other)
+        same[k] = next((other for other in dict.fromkeys(same.values()) if alike(other)), k)
+    return same
+
+
+def identify(text: Column, dictionaries: dict[str, bytes], same: dict[str, str] | None = None) -> Column:
+    """A struct of the best label and its ``score``, 1 minus the best compressed size over that of the next best language.
 
     ``und`` with score 0 stands for texts that are null or have no letter, and
     for all texts if no dictionary was learnt. Ties, as in texts of a
-    word or two, go to the first dictionary.
+    word or two, go to the first dictionary. ``same`` tells which labels name
+    one language (see ``languages_of``); by default each names its own.
     """
-    languages = list(dictionaries)
+    labels = list(dictionaries)
+    names = [(same or {}).get(k, k) for k in labels]
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packers = []
-        for k in languages:
-            settings = zstandard.ZstdCompressionParameters.from_level(6, dict_size=len(dictionaries[k]), min_match=3)
-            content = zstandard.ZstdCompressionDict(dictionaries[k], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(compression_params=settings)
-            packers.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress)
+        packers = [_packer(dictionaries[k]) for k in labels]
 
         def best(text: str | None) -> tuple[str, float]:
             if not text or not packers or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
-            raw = text.lower().encode()
-            pieces = [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
+            pieces = _pieces(text.lower().encode())
             sizes = sorted((sum(len(pack(p)) for p in pieces), k) for k, pack in enumerate(packers))
-            return languages[sizes[0][1]], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+            least, first = sizes[0]
+            return labels[first], next((1.0 - least / size for size, k in sizes if names[k] != names[first]), 1.0)
 
         for batch in batches:
             found = [best(t.as_py()) for t in batch]
@@ -94,7 +118,8 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
 def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose language is told by a clear margin, learnt from their own language labels."""
-    told = identify(F.col(text), learn_dictionaries(docs, text, lang))
+    dictionaries = learn_dictionaries(docs, text, lang)
+    told = identify(F.col(text), dictionaries, languages_of(dictionaries))
     return (docs.withColumn("told_", told).where((F.col("told_.lang_pred") != UNKNOWN) & (F.col("told_.score") >= NARROW)).drop("told_"))
 
 
