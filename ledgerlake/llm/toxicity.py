@@ -15,8 +15,6 @@ from ledgerlake.sources.tables import read_table
 
 #: Labelled documents to learn from at most: those whose ids have the lowest hashes.
 LEARN_ROWS = 8_000
-#: Terms in the lexicon at most.
-TERMS = 500
 #: Share of toxic contexts from which a word is a term, and from which the beginning of a family of words is one.
 PURE, PURE_FAMILY = 0.95, 0.8
 #: Weight of a term that clean texts mention too: it takes a second one to make a text toxic.
@@ -215,12 +213,12 @@ def learn_terms(labelled: DataFrame, text: str = "text", toxic: str = "toxic", k
     least = max(3, math.ceil(math.log(100.0 * totals["n"]) / -math.log(base)))
     pure = lambda share: (F.col("bad") >= least) & (F.col("bad") >= share * (F.col("bad") + F.col("good")))
     whole = [(r["bad"], r["good"], r["word"], False) for r in
-             counts.where(pure(PURE) & (F.length("word") >= 3)).orderBy(F.desc("bad"), "word").limit(TERMS).collect()]
+             counts.where(pure(PURE) & (F.length("word") >= 3)).orderBy(F.desc("bad"), "word").collect()]
     begun = counts.select("bad", "good", F.explode(F.array(*(F.when(F.length("word") >= n, F.substring("word", 1, n))
                                                              for n in BEGINNING_LETTERS))).alias("begin")).where("begin is not null")
     families = begun.groupBy("begin").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.max("bad").alias("most"), F.count("*").alias("words"))
     begun = [(r["bad"], r["good"], r["begin"], True) for r in
-             families.where(pure(PURE_FAMILY) & (F.col("words") >= 5) & (F.col("most") < 0.5 * F.col("bad"))).orderBy(F.desc("bad"), F.length("begin"), "begin").limit(TERMS).collect()]
+             families.where(pure(PURE_FAMILY) & (F.col("words") >= 5) & (F.col("most") < 0.5 * F.col("bad"))).orderBy(F.desc("bad"), F.length("begin"), "begin").collect()]
     chosen: list[tuple[int, int, str, bool]] = []
     covered: set[str] = set()
     for bad, good, word, begins in sorted(begun, key=lambda x: len(x[2])) + whole:
@@ -233,7 +231,7 @@ def learn_terms(labelled: DataFrame, text: str = "text", toxic: str = "toxic", k
             covered.add(word)
         chosen.append((bad, good, word, begins))
     sure = lambda bad, good: MENTIONED if good > 0.01 * bad else (bad + 0.5) / (bad + good + 1.0)
-    draft = [Term(w, begins, (sure(bad, good), 0.0, 0.0)) for bad, good, w, begins in sorted(chosen, reverse=True)[:TERMS]]
+    draft = [Term(w, begins, (sure(bad, good), 0.0, 0.0)) for bad, good, w, begins in sorted(chosen, reverse=True)]
     return _weigh_misspellings(draft, counts)
 
 
