@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe import Both, byte_letters, portions
+from ledgerlake.llm.bpe import byte_letters, portions
 from ledgerlake.llm.groups import join_groups
 from ledgerlake.llm.saved import saved
 from ledgerlake.sources.tables import read_table
@@ -29,20 +31,24 @@ GAPS = regex.compile(r" $|[^\S ] +(?!\S)")
 FREQUENT_PAIRS = 200_000
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[slice, slice]], list[tuple[int, int]]]:
+def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Groups and links of two ways to cut one text, each given by where its tokens end.
 
-    A group ends where a token of both ends; it is the slice of its tokens on
-    each side. A link is a pair of tokens that overlap.
+    A group ends where a token of both ends; it is told by the number of
+    tokens up to there on each side. A link is a pair of tokens that overlap.
     """
-    index_a, index_b = ({end: i + 1 for i, end in enumerate(ends)} for ends in (ends_a, ends_b))
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        groups.append((slice(i, index_a[end]), slice(j, index_b[end])))
-        while i < index_a[end]:
+    index_a, index_b = dict(zip(ends_a, range(1, len(ends_a) + 1))), dict(zip(ends_b, range(1, len(ends_b) + 1)))
+    groups = [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
+    links, i, j = [], 0, 0
+    for last_a, last_b in groups:
+        while i < last_a:
             links.append((i, j))
+            if last_a - i == 1:  # the last token of a side overlaps all that the other has left
+                links += [(i, k) for k in range(j + 1, last_b)]
+                break
             a, b = ends_a[i], ends_b[j]
-            i, j = i + (a <= b), j + (b <= a)
+            i, j = i + (a < b), j + (b < a)
+        i, j = last_a, last_b
     return groups, links
 
 
@@ -63,6 +69,7 @@ class Aligner:
         self.bytes_a = {i: bytes(map(value.__getitem__, token)) for token, i in self.a.get_vocab().items() if all(x in value for x in token)}
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size())]
+        self.told = [str(i) for i in range(max(*self.bytes_a, len(self.bytes_b)) + 1)]
         self.known: dict[str, tuple[str, bytes, int]] = {}
 
     def _learn(self, words: list[str]) -> Iterator[tuple[str, bytes, int]]:
@@ -70,31 +77,39 @@ class Aligner:
 
         A word of which a side has other bytes has no tokens.
         """
+        bytes_a, bytes_b, told = self.bytes_a, self.bytes_b, self.told
         for word, encoded, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False), self.b.encode([w[1:] for w in words], num_threads=1)):
-            a = encoded.ids
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
+            a, raw = encoded.ids, word.encode()
+            parts_a, parts_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
+            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
                 yield "", b"", 0
                 continue
-            groups, links = align(*(np.cumsum([len(p) for p in parts]).tolist() for parts in (parts_a, parts_b)))
-            yield (";".join(",".join(map(str, a[i])) + "|" + ",".join(map(str, b[j])) for i, j in groups),
-                   np.array([a[i] << 32 | b[j] for i, j in links], np.int64).tobytes(), len(a) | len(b) << 32)
-
-    def texts(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int, int]]:
+            groups, links = align(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
+            told_a, told_b = [told[i] for i in a], [told[i] for i in b]
+            parts, i, j = [], 0, 0
+            for m, n in groups:
+                parts.append(",".join(told_a[i:m]) + "|" + ",".join(told_b[j:n]))
+                i, j = m, n
+            yield ";".join(parts), array("q", [a[i] << 32 | b[j] for i, j in links]).tobytes(), len(a) | len(b) << 32
+
+    def texts(self, texts: list[str]) -> list[tuple[str, np.ndarray, int, int]]:
         """Groups, linked pairs, and the number of tokens of A and of B of each text."""
         cut = [[" " + t] if GAPS.search(" " + t) else WORDS.findall(" " + t) for t in texts]
-        fresh = list({w for words in cut for w in words} - self.known.keys())
-        known = dict(zip(fresh, self._learn(fresh)))
-        if len(self.known) < KEPT_WORDS:
-            self.known.update((w, x) for w, x in known.items() if len(w) <= KEPT_CHARS)
-        known = Both(known, self.known)
+        known, found = self.known, []
+        fresh = list({w for words in cut for w in words} - known.keys())
+        known.update(zip(fresh, self._learn(fresh)))
         for text, words in zip(texts, cut):
             groups, links, sizes = zip(*map(known.__getitem__, words))
             if text and 0 not in sizes:
                 tokens = sum(sizes)
-                yield ";".join(groups), np.frombuffer(b"".join(links), np.int64), tokens & 0xFFFFFFFF, tokens >> 32
+                found.append((";".join(groups), np.frombuffer(b"".join(links), np.int64), tokens & 0xFFFFFFFF, tokens >> 32))
             else:
-                yield "", np.zeros(0, np.int64), 0, 0
+                found.append(("", np.zeros(0, np.int64), 0, 0))
+        full = len(known) > KEPT_WORDS
+        for word in fresh:
+            if full or len(word) > KEPT_CHARS:
+                del known[word]
+        return found
 
 
 @lru_cache(maxsize=1)
