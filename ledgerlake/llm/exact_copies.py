@@ -14,10 +14,14 @@ from ledgerlake.llm.groups import join_groups
 from ledgerlake.llm.saved import saved
 from ledgerlake.sources.tables import read_table
 
-#: Bits of the filter (8 MB), whatever the number of rows. Beyond about 30 million rows, raise it; a filter that is
-#: too full lets more rows through to the grouping, which stays exact.
-FILTER_BITS = 2**26
+#: Bits of the filter for each row: one unique text in seventy then passes for a possible repeat.
+ROW_BITS = 16
+#: The largest filter (256 MB), which every executor must hold. Beyond 500 million rows it lets more unique texts
+#: through to the grouping, which stays exact.
+MOST_BITS = 2**31
 SEGMENT_BITS = 2**20
+#: Hashes that a task notes at once.
+NOTED = 2**20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,50 +36,66 @@ def _places(hashes: pa.Array, bits: int) -> list[np.ndarray]:
     return [(h & np.uint64(bits - 1)).astype(np.int64), ((h >> np.uint64(64 - bits.bit_length() + 1)) & np.uint64(bits - 1)).astype(np.int64)]
 
 
-def repeated_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+def filter_bits(rows: int, most: int = MOST_BITS) -> int:
+    """Size of the filter for so many rows, a power of two."""
+    return min(most, max(SEGMENT_BITS, 1 << (ROW_BITS * rows - 1).bit_length()))
+
+
+def repeated_filter(hashes: DataFrame, bits: int | None = None) -> np.ndarray:
     """First pass: a Bloom filter of the hashes that may occur more than once.
 
-    ``hashes`` has one column of 64-bit hashes. Each task notes which places
-    its hashes set once and which more often; merging two tasks, a place that
-    both set has been set more often. Tasks send only compressed segments, at
-    most two bits for each place.
+    ``hashes`` has one column of 64-bit hashes. Its size grows with their
+    number unless ``bits`` is given. Each task notes which places its hashes
+    set, segment by segment, once for each time up to two; a place noted twice
+    in all has been set more often. Tasks need memory for their own hashes
+    only, and merging needs it for one segment after another.
     """
     column = hashes.columns[0]
+    bits = bits or filter_bits(hashes.count())
     segment = min(bits, SEGMENT_BITS)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(bits, np.uint8)
+        held: list[pa.Array] = []
         for batch in batches:
-            for places in _places(batch.column(0), bits):
-                found, times = np.unique(places, return_counts=True)
-                counts[found] = np.minimum(counts[found] + np.minimum(times, 2), 2)
-        for k in range(0, bits, segment):
-            part = counts[k:k + segment]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"segment": pa.array([k // segment], pa.int32()), "counts": pa.array([pack(part)], pa.binary())})
+            if batch.num_rows:
+                held.append(batch.column(0))
+            if sum(map(len, held)) >= NOTED:
+                yield noted(held)
+                held = []
+        if held:
+            yield noted(held)
+
+    def noted(held: list[pa.Array]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(_places(pa.concat_arrays(held), bits)), return_counts=True)
+        places = np.repeat(found, np.minimum(times, 2))
+        numbers, starts = np.unique(places // segment, return_index=True)
+        parts = np.split((places % segment).astype("<u4"), starts[1:])
+        return pa.RecordBatch.from_pydict({"segment": pa.array(numbers, pa.int32()),
+                                           "places": pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+        at, counts = None, np.zeros(segment, np.uint8)
         for batch in batches:
             for k, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = unpack(packed)
-                total[k] = np.minimum(total[k] + part, 2) if k in total else part
-        for k, part in total.items():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "counts": pa.array([np.packbits(part == 2).tobytes()], pa.binary())})
-
-    def pack(part: np.ndarray) -> bytes:
-        return zlib.compress(np.packbits(np.concatenate([part == 1, part == 2])).tobytes(), 1)
-
-    def unpack(packed: bytes) -> np.ndarray:
-        once, more = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8)).reshape(2, segment)
-        return once + 2 * more
-
-    schema = "segment int, counts binary"
-    merged = (hashes.select(column).mapInArrow(note, schema).repartition(min(bits // segment, 64), "segment").mapInArrow(merge, schema))
+                if k != at:
+                    if at is not None:
+                        yield filled(at, counts)
+                    at, counts = k, np.zeros(segment, np.uint8)
+                places, times = np.unique(np.frombuffer(zlib.decompress(packed), "<u4"), return_counts=True)
+                counts[places] = np.minimum(counts[places] + np.minimum(times, 2), 2)
+        if at is not None:
+            yield filled(at, counts)
+
+    def filled(at: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"segment": pa.array([at], pa.int32()), "places": pa.array([np.packbits(counts == 2).tobytes()], pa.binary())})
+
+    schema = "segment int, places binary"
+    merged = (hashes.select(column).mapInArrow(note, schema).repartition(min(bits // segment, 64), "segment")
+              .sortWithinPartitions("segment").mapInArrow(merge, schema))
     found = np.zeros(bits // 8, np.uint8)
     for row in merged.toLocalIterator():  # bits / 8 bytes in all
         at = row["segment"] * segment // 8
-        found[at:at + segment // 8] = np.frombuffer(row["counts"], np.uint8)
+        found[at:at + segment // 8] = np.frombuffer(row["places"], np.uint8)
     return found
 
 

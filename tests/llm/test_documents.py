@@ -98,6 +98,17 @@ def test_a_full_filter_only_costs_time(documents, monkeypatch):
         assert bits < 2**20 or sum(r.again for r in flags if r.n == 1) < 10
 
 
+def test_the_filter_grows_with_the_rows(spark):
+    assert exact_copies.filter_bits(0) == exact_copies.SEGMENT_BITS
+    assert exact_copies.filter_bits(10**7) == 2**28 and exact_copies.filter_bits(10**12) == exact_copies.MOST_BITS
+    hashes = spark.range(0, 300_000, 1, 3).select(F.xxhash64(F.when(F.col("id") < 299_000, F.col("id")).otherwise(F.col("id") % 50)).alias("h"))
+    again = exact_copies.may_repeat(spark, F.col("h"), exact_copies.repeated_filter(hashes))
+    found = hashes.groupBy("h").agg(F.count("*").alias("n")).groupBy(F.col("n") > 1, again).count().collect()
+    counts = {(several, held): n for several, held, n in found}
+    assert counts[True, True] == 50 and (True, False) not in counts
+    assert counts.get((False, True), 0) < 300_000 / 50
+
+
 def test_drop_copies_keeps_one_row_of_each_text(odd):
     kept = exact_copies.drop_copies(odd)
     assert kept.columns == odd.columns
