@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 import tiktoken
@@ -64,20 +64,47 @@ class TokenTotals:
     Sums add up in any order, so late batches need no care, and a batch whose
     number is already committed is not written again: replaying it after a
     failure changes nothing. A null source or language is a group of its own.
+
+    Whenever ``fold_after`` batches have gathered, they are added to a base
+    table, so that reading the totals never takes more tables than that. The
+    base lists the batches in it and is committed as a whole: a failure leaves
+    every batch counted once.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_after: int = 50):
         self.store = TableStore(spark, root)
+        self.fold_after = fold_after
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Add a batch of changes; nothing happens if the batch was committed before."""
         if batch not in self.store.versions("deltas"):
             self.store.write("deltas", _summed(changes), version=batch)
+        if len(self._unfolded()[1]) >= self.fold_after:
+            self.fold()
+
+    def fold(self) -> None:
+        """Add all committed batches to the base table."""
+        base, fresh = self._unfolded()
+        if fresh:
+            spark = self.store.spark
+            batches = spark.createDataFrame([(n,) for n in fresh], "batch long")
+            if base is not None:
+                batches = batches.unionByName(base.where("batch is not null").select("batch"))
+            self.store.write("base", self.totals().unionByName(batches, allowMissingColumns=True))
 
     def totals(self) -> DataFrame | None:
         """Documents and tokens of each group that has any; null before the first batch."""
-        deltas = self.store.read_all("deltas")
-        return None if deltas is None else _summed(deltas).where("docs != 0 or tokens != 0")
+        base, fresh = self._unfolded()
+        parts = [] if base is None else [base.where("batch is null").drop("batch")]
+        if fresh:
+            parts.append(self.store.spark.read.parquet(*fresh.values()))
+        return _summed(reduce(DataFrame.unionByName, parts)).where("docs != 0 or tokens != 0") if parts else None
+
+    def _unfolded(self) -> tuple[DataFrame | None, dict[int, str]]:
+        """The base table, and the folders of the batches that are not in it."""
+        base = self.store.read("base")
+        folded = set() if base is None else {r.batch for r in base.where("batch is not null").select("batch").toLocalIterator()}
+        return base, {n: folder for n, folder in self.store.versions("deltas").items() if n not in folded}
 
 
 def _summed(changes: DataFrame) -> DataFrame:

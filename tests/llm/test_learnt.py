@@ -134,6 +134,20 @@ def test_token_totals_follow_changes_and_ignore_replays(spark, totals):
     assert {tuple(r) for r in totals.totals().collect()} == {("s", "en", "v2", 1, 6), (None, "de", "v1", 1, 0)}
 
 
+def test_folded_batches_count_once(spark):
+    from ledgerlake.sources.tables import new_run_folder
+
+    root = new_run_folder(spark, "test-folded-totals")
+    want = {}
+    for batch in (0, 1, 5, 2, 3, 5, 0, 4, 9):
+        totals = token_counts.TokenTotals(spark, root, fold_after=3)
+        totals.commit(batch, token_counts.inserts(spark.createDataFrame([(f"s{batch % 2}", None, "v1", batch)], "source string, lang string, tokenizer string, n_tokens long")))
+        want[batch] = batch
+        assert len(totals._unfolded()[1]) < 3
+        assert {(r.source, r.docs, r.tokens) for r in totals.totals().collect()} == {
+            (f"s{k}", sum(b % 2 == k for b in want), sum(b for b in want if b % 2 == k)) for k in {b % 2 for b in want}}
+
+
 def test_document_totals_equal_direct_counts(spark, sf001):
     file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
     encoding = token_counts._encoding(open(file).read())
