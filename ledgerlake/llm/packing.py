@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe import Both, byte_letters, portions, share_definition
+from ledgerlake.llm.bpe import byte_letters, portions, share_definition
 from ledgerlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -64,22 +64,29 @@ class WordIds:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         ids, others = {}, []
         for word in words:
-            if word.isprintable() and max(word) < LATIN_END and "<|" not in word:
+            if word.isascii() and word.isalpha():
+                ids[word] = self._piece(word.lower())
+            elif word[-1] in ".,;:!?" and word.isascii() and word[:-1].isalpha():
+                ids[word] = self._piece(word[:-1].lower()) + self._piece(word[-1])
+            elif word.isprintable() and max(word) < LATIN_END and "<|" not in word:
                 ids[word] = b"".join(map(self._piece, PIECES.findall(word.lower())))
             else:
                 others.append(word)
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        return ids | {w: array("I", e.ids).tobytes() for w, e in zip(others, found)}
+        ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found))
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian numbers in a row."""
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        known, fresh = self.known, self._learn({w for words in cut for w in words} - self.known.keys())
-        if len(known) < KEPT_WORDS:
-            known.update(fresh)
-        else:
-            known = Both(fresh, known)
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        known = self.known
+        fresh = self._learn(set().union(*cut) - known.keys())
+        known.update(fresh)
+        ids = [b"".join(map(known.__getitem__, words)) for words in cut]
+        if len(known) > KEPT_WORDS:
+            for word in fresh:
+                del known[word]
+        return ids
 
 
 @lru_cache(maxsize=1)

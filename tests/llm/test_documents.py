@@ -210,6 +210,15 @@ def test_packed_pieces_add_up_to_the_documents(documents, spark, tokenizers):
         assert all(p.length & (p.length - 1) == 0 and p.length <= 2048 and len(p.ids) == 4 * p.length for p in own)
 
 
+def test_word_ids_stay_right_when_no_more_words_are_kept(tokenizers, monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 5)
+    file = f"{tokenizers}/word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(file), packing.WordIds(open(file, encoding="utf-8").read())
+    for text in [t or "" for t in GAPS + TEXTS] + ["Stop. stop, STOP! No?", "A, b; c: 1. é. x.", "Stop. stop,"]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) <= 5
+
+
 def test_empty_tables_give_empty_results(documents, spark, tokenizers):
     none = documents([])
     assert sharding.shard_rows(none, "doc_id", 3).count() == 0
