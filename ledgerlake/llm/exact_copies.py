@@ -146,12 +146,21 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     that have it are fetched. Of rows that repeat both key and text one stays.
     """
     spark = docs.sparkSession
-    hashed = docs.withColumn("hash_", F.xxhash64(normalised(F.col(text))))
-    marked = hashed.withColumn("again_", may_repeat(spark, F.col("hash_"), repeated_filter(hashed.select("hash_"))))
-    rows = marked.where("again_").withColumn("digest_", F.unhex(F.sha2(normalised(F.col(text)).cast("binary"), 256)))
-    best = saved(rows.groupBy("digest_").agg(F.max(key).alias("best_")), "best-copies").withColumnRenamed("digest_", "of_")
-    stay = rows.join(best, (F.col("digest_") == F.col("of_")) & rows[key].eqNullSafe(F.col("best_")), "left_semi")
-    return marked.where(~F.col("again_")).select(*docs.columns).unionByName(stay.dropDuplicates(["digest_"]).select(*docs.columns))
+    hash_, again, digest, of, best_key = (_free_name(docs, n) for n in ("hash", "again", "digest", "of", "best"))
+    hashed = docs.withColumn(hash_, F.xxhash64(normalised(F.col(text))))
+    marked = hashed.withColumn(again, may_repeat(spark, F.col(hash_), repeated_filter(hashed.select(hash_))))
+    rows = marked.where(F.col(again)).withColumn(digest, F.unhex(F.sha2(normalised(F.col(text)).cast("binary"), 256)))
+    best = saved(rows.groupBy(digest).agg(F.max(key).alias(best_key)), "best-copies").withColumnRenamed(digest, of)
+    stay = rows.join(best, (F.col(digest) == F.col(of)) & rows[key].eqNullSafe(F.col(best_key)), "left_semi")
+    return marked.where(~F.col(again)).select(*docs.columns).unionByName(stay.dropDuplicates([digest]).select(*docs.columns))
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,14 @@ def test_drop_copies_keeps_one_row_of_each_text(odd):
     assert {r.doc_id for r in rows if r.text and r.text.lower() == "one line"} == {5}
 
 
+def test_drop_copies_leaves_columns_of_any_name_alone(odd):
+    names = ["hash", "AGAIN", "digest", "of", "best", "hash_"]
+    kept = exact_copies.drop_copies(odd.select("*", *(F.lit(n).alias(n) for n in names)))
+    assert kept.columns == odd.columns + names
+    assert {tuple(r) for r in kept.select(*names).collect()} == {tuple(names)}
+    assert kept.count() == exact_copies.drop_copies(odd).count()
+
+
 def _print(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([b" ".join(words)] if words else [])
