@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.groups import join_groups
+from ledgerlake.llm.groups import free_name, join_groups
 from ledgerlake.llm.saved import saved
 from ledgerlake.sources.tables import read_table
 
@@ -146,7 +146,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     that have it are fetched. Of rows that repeat both key and text one stays.
     """
     spark = docs.sparkSession
-    hash_, again, digest, of, best_key = (_free_name(docs, n) for n in ("hash", "again", "digest", "of", "best"))
+    hash_, again, digest, of, best_key = (free_name(docs, n) for n in ("hash", "again", "digest", "of", "best"))
     hashed = docs.withColumn(hash_, F.xxhash64(normalised(F.col(text))))
     marked = hashed.withColumn(again, may_repeat(spark, F.col(hash_), repeated_filter(hashed.select(hash_))))
     rows = marked.where(F.col(again)).withColumn(digest, F.unhex(F.sha2(normalised(F.col(text)).cast("binary"), 256)))
@@ -155,14 +155,6 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return marked.where(~F.col(again)).select(*docs.columns).unionByName(stay.dropDuplicates([digest]).select(*docs.columns))
 
 
-def _free_name(docs: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column of ``docs`` has it in any case."""
-    taken = {c.lower() for c in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts, and which of each group stays."""
     return copy_groups(read_table(spark, tables_dir, "documents"))

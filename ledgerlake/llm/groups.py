@@ -1,4 +1,4 @@
-"""Joins that give each row the result of its group, when a few groups may hold most rows."""
+"""Joins that give each row the result of its group, when a few groups may hold most rows, and names for their columns."""
 
 from __future__ import annotations
 
@@ -22,3 +22,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, of: str, size: str
     keys = top.select(F.col(of).alias("top_"))
     others = rows.join(F.broadcast(keys), F.col(key) == F.col("top_"), "left_anti")
     return of_top.unionByName(others.join(groups, F.col(key) == F.col(of)))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

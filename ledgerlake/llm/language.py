@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlake.llm.groups import free_name
 from ledgerlake.sources.tables import read_table
 
 #: Texts sampled per language, and bytes of them that its dictionary holds at most.
@@ -119,8 +120,9 @@ def identify(text: Column, dictionaries: dict[str, bytes], same: dict[str, str]
 def keep_known(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose language is told by a clear margin, learnt from their own language labels."""
     dictionaries = learn_dictionaries(docs, text, lang)
-    told = identify(F.col(text), dictionaries, languages_of(dictionaries))
-    return (docs.withColumn("told_", told).where((F.col("told_.lang_pred") != UNKNOWN) & (F.col("told_.score") >= NARROW)).drop("told_"))
+    told = free_name(docs, "told")
+    found = docs.withColumn(told, identify(F.col(text), dictionaries, languages_of(dictionaries)))
+    return found.where((F.col(told)["lang_pred"] != UNKNOWN) & (F.col(told)["score"] >= NARROW)).drop(told)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

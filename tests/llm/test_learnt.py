@@ -171,7 +171,9 @@ def test_two_labels_of_one_language_cost_no_documents(spark, sf001):
     half = docs.withColumn("lang", F.when((F.col("lang") == "en") & (F.col("doc_id") % 2 == 0), "eng").otherwise(F.col("lang")))
     same = language.languages_of(language.learn_dictionaries(half))
     assert same["en"] == same["eng"] and len(set(same.values())) == docs.select("lang").dropna().distinct().count()
-    assert language.keep_known(half).count() >= language.keep_known(docs).count()
+    kept = language.keep_known(docs.withColumn("told", F.lit("own")))
+    assert kept.columns == [*docs.columns, "told"]
+    assert 0 < kept.where("told = 'own'").count() <= language.keep_known(half).count()
 
 
 LONG = "The first words of a long story about the sea and those who live by it. " * 3
