@@ -25,11 +25,14 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     shortened form in common, with at most two characters deleted on each side,
     so only texts that share one are compared. A text of n characters has about
     n * n / 2 of them; texts longer than all of the other side by more than two
-    characters are left out first.
+    characters are left out first. The forms are many times larger than the
+    texts, which Spark's size estimates don't show, so both sides are spread over
+    all tasks and sorted, and neither is ever held whole.
     """
-    left, right = (side.toDF("text").dropna().distinct() for side in (left, right))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.toDF("text").dropna().repartition(tasks, "text").distinct() for side in (left, right))
     least, most = right.agg(F.min(F.length("text")) - 2, F.max(F.length("text")) + 2).first()
     left = left.where(F.length("text").between(least, most))
     forms = lambda side, name: side.select(F.col("text").alias(name), F.explode(shortened(F.col("text"))).alias("form"))
-    pairs = forms(left, "left").join(forms(right, "right"), "form").select("left", "right").distinct()
+    pairs = forms(left, "left").join(forms(right, "right").hint("merge"), "form").select("left", "right").distinct()
     return pairs.withColumn("distance", F.levenshtein("left", "right", 2)).where("distance >= 0")

@@ -86,6 +86,15 @@ def test_similar_texts_equal_all_pairs(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_shortened_forms_are_never_broadcast(spark, tmp_path):
+    names = [(f"Name {i}",) for i in range(40)]
+    spark.createDataFrame(names, "name string").write.parquet(f"{tmp_path}/names")  # files so small that Spark would broadcast them
+    side = spark.read.parquet(f"{tmp_path}/names")
+    pairs = similar_texts(side, side)
+    assert pairs.where("distance = 0").count() == 40
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_customer_and_entry_of_a_name_gives_a_row(spark):
     customers = spark.createDataFrame([("C1", "Jon Smith"), ("C2", "Jon Smith"), ("C3", "John Smyth"), ("C4", None), ("C5", "Jane Doe")], "customer_id string, name string")
     sanctions = spark.createDataFrame([("S1", "A", "John Smith", "HIGH"), ("S2", "B", "John Smith", "low"), ("S3", "A", "Someone Else", "HIGH")],
