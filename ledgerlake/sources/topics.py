@@ -25,18 +25,17 @@ def publish(store: TableStore, messages: DataFrame, batch: int, partitions: int
 
     All messages of a key share a partition, and offsets rise by 1 in each.
     Messages of one key that must keep their order belong in different
-    batches. Rows are numbered in ranges that many tasks sort, so a topic with
-    most messages needs no task of its own; the table of ranges that is
-    broadcast has about one row per task. A write that fails leaves nothing
+    batches. Messages stay in the tasks they come from, and each task's share of
+    a topic is numbered on its own, so nothing is shuffled; the table of shares
+    that is broadcast has a few rows per task. A write that fails leaves nothing
     that a subscriber would see.
     """
     if batch in store.versions(MESSAGES):
         return
     rows = messages.select("topic", F.pmod(F.xxhash64("key_json"), F.lit(partitions)).cast("int").alias("partition"),
                            F.encode("key_json", "UTF-8").alias("key"), F.encode("value_json", "UTF-8").alias("value"))
-    place = ["topic", "partition", F.xxhash64("value")]
     folder = new_run_folder(store.spark, "published")
-    rows.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("id", F.monotonically_increasing_id()).withColumn(
+    rows.sortWithinPartitions("topic", "partition").withColumn("id", F.monotonically_increasing_id()).withColumn(
         "task", F.spark_partition_id()).write.parquet(folder)
     rows = store.spark.read.parquet(folder)
     earlier = Window.partitionBy("topic", "partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -48,3 +48,21 @@ def test_a_failed_publish_is_never_delivered(spark, tmp_path):
                     ).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.root}/{topics.MESSAGES}_unfinished/stopped")
     topics.publish(store, good, 1)
     assert _follow(store, tmp_path, "reader", topics.EARLIEST) == [(t, i) for t in "ab" for i in range(30)]
+
+
+def test_publishing_leaves_messages_in_their_tasks(spark, tmp_path, monkeypatch):
+    events = _messages(spark, range(40)).repartition(5)
+    monkeypatch.setattr(type(events), "repartitionByRange", None)
+    store = TableStore(spark, str(tmp_path / "bus"))
+    topics.publish(store, events, 0)
+    found = {}
+    for r in store.read(topics.MESSAGES).collect():
+        found.setdefault((r.topic, r.partition), []).append(r.offset)
+    assert sum(map(len, found.values())) == 120 and all(sorted(o) == list(range(len(o))) for o in found.values())
+
+
+def test_one_version_is_looked_up_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in (0, 1, 10):
+        store.write("t", spark.range(number + 1), version=number)
+    assert set(store.versions("t")) == {0, 1, 10} and set(store.versions("t", 1)) == {1} and not store.versions("t", 2)
