@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import TableStore, new_run_folder
+from .tables import COMPRESSION, TableStore, new_run_folder
 
 BUS_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
 MESSAGES = "messages"
@@ -36,7 +36,7 @@ def publish(store: TableStore, messages: DataFrame, batch: int, partitions: int
                            F.encode("key_json", "UTF-8").alias("key"), F.encode("value_json", "UTF-8").alias("value"))
     folder = new_run_folder(store.spark, "published")
     rows.sortWithinPartitions("topic", "partition").withColumn("id", F.monotonically_increasing_id()).withColumn(
-        "task", F.spark_partition_id()).write.parquet(folder)
+        "task", F.spark_partition_id()).write.option("compression", COMPRESSION).parquet(folder)
     rows = store.spark.read.parquet(folder)
     earlier = Window.partitionBy("topic", "partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.groupBy("topic", "partition", "task").agg(F.min("id").alias("first"), F.count("*").alias("n")).withColumn(

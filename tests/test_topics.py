@@ -66,3 +66,11 @@ def test_one_version_is_looked_up_alone(spark, tmp_path):
     for number in (0, 1, 10):
         store.write("t", spark.range(number + 1), version=number)
     assert set(store.versions("t")) == {0, 1, 10} and set(store.versions("t", 1)) == {1} and not store.versions("t", 2)
+
+
+def test_tables_and_messages_are_written_compactly(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "bus"))
+    topics.publish(store, _messages(spark, range(10)), 0)
+    store.write("t", spark.range(3))
+    written = [p.name for p in tmp_path.rglob("part-*")]
+    assert written and all(name.endswith(".zstd.parquet") for name in written)
