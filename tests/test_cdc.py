@@ -2,13 +2,14 @@
 
 import base64
 import datetime as dt
+import threading
 from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import cdc as C
 from ledgerlake.plans import changes as CH
-from ledgerlake.plans.entities import BRANCHES
+from ledgerlake.plans.entities import BRANCHES, ENTITIES
 
 
 def test_base64_decimal_and_epoch(spark):
@@ -59,3 +60,15 @@ def test_change_events_replay_to_new_version(spark):
         F.from_json("v", "BRANCH_ID string, CITY string, __op string, __deleted string").alias("j")).select("j.*")
     assert sorted(tuple(r) for r in parsed.collect()) == [
         ("B-1", None, "u", "false"), ("B-2", "Y", "d", "true"), ("B-3", "Z", "c", "false")]
+
+
+def test_feeds_are_staged_side_by_side(spark, data_dir, monkeypatch):
+    meeting, clean = threading.Barrier(3, timeout=60), CH.clean
+
+    def clean_together(raw, spec):
+        meeting.wait()  # goes on only when three feeds are there
+        return clean(raw, spec)
+
+    monkeypatch.setattr(CH, "clean", clean_together)
+    old, new = CH.two_versions(spark, f"{data_dir}/sf0.001", CH.MID_YEAR)
+    assert list(old) == list(new) == [spec.table for spec in ENTITIES]

@@ -74,3 +74,8 @@ def test_integers_and_codes(spark):
         False, False, True, True, False]
     assert apply(spark, N.to_whole_number, [" 5411", "5411.0", "ABCD", "54.5", "5.411e3"]) == [
         5411, 5411, None, None, 5411]
+
+
+def test_impossible_times_in_full(spark):
+    texts = ["2024-02-29T10:00:00", "2025-02-29T10:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "0000-01-01 00:00:00", "9999-12-31 23:59:59"]
+    assert apply(spark, T.parse_timestamp_or_null, texts) == [dt.datetime(2024, 2, 29, 10), None, None, None, None, dt.datetime(9999, 12, 31, 23, 59, 59)]
